@@ -7,7 +7,8 @@ task; a group may hold a third of all rows, so instead:
 1. range-partition and sort by (group, order) - a hot group is spread over many tasks;
 2. the position of a row inside its partition comes from ``monotonically_increasing_id``
    (consecutive within a partition, in sorted order), plus the row count of all earlier
-   partitions (a table with one row per partition, broadcast);
+   partitions (a table with one row per partition, broadcast); the tagged rows are
+   checkpointed once so both uses see the same partition boundaries;
 3. the global position of each group's first row comes from a partial aggregation, joined
    back on the group key (adaptive execution splits a skewed join partition).
 """
@@ -31,6 +32,10 @@ def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], nam
     tagged = ordered.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Partition sizes and positions must come from one evaluation of the range partitioning:
+    # the sampled range bounds of two evaluations need not agree. A reliable checkpoint (in
+    # the cluster's checkpoint folder) pins it.
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
