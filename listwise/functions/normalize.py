@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import EMPTY_SENTINELS, clean_text, col_of, py_strip
+from ..sources.tables import spread_for_cpu
+from .text import EMPTY_SENTINELS, clean_text_columns, col_of, py_strip
 
 # The lookup dimension is promised to be fixed-size; this bound is checked before it is
 # turned into literals so a wrong input fails loudly instead of bloating every task.
@@ -193,18 +194,23 @@ def normalized_listing_columns(df: DataFrame, states: StateNames) -> DataFrame:
     city and state: state moved out of the city first, then city cleaned and state
     canonicalised.
     """
-    moved = df.withColumn("_m", extract_state_from_city("city", "state", states))
-    return moved.select(
+    moved = spread_for_cpu(df).select("raw_id", "name", "address", "website", "phone_number", "reviews_count",
+                      "reviews_average", "category", "subcategory", "area",
+                      extract_state_from_city("city", "state", states).alias("_m"))
+    moved = moved.select("*", F.col("_m.city_out").alias("_city"), F.col("_m.state_out").alias("_state")).drop("_m")
+    text = ("name", "address", "category", "subcategory", "area")
+    cleaned = clean_text_columns(moved, {**{c: c for c in text}, "city": "_city"})
+    return cleaned.select(
         "raw_id",
-        clean_text("name").alias("name"),
-        clean_text("address").alias("address"),
+        F.col("name__clean").alias("name"),
+        F.col("address__clean").alias("address"),
         normalize_website("website").alias("website"),
         normalize_phone("phone_number").alias("phone_number"),
         first_int("reviews_count").alias("reviews_count"),
         first_float("reviews_average").alias("reviews_average"),
-        clean_text("category").alias("category"),
-        clean_text("subcategory").alias("subcategory"),
-        clean_text(F.col("_m.city_out")).alias("city"),
-        normalize_state(F.col("_m.state_out"), states).alias("state"),
-        clean_text("area").alias("area"),
+        F.col("category__clean").alias("category"),
+        F.col("subcategory__clean").alias("subcategory"),
+        F.col("city__clean").alias("city"),
+        normalize_state(F.col("_state"), states).alias("state"),
+        F.col("area__clean").alias("area"),
     )

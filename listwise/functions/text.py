@@ -12,7 +12,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,27 @@ def clean_text(c: Column | str) -> Column:
     return collapse_space(nfkc(s))
 
 
+def clean_text_columns(df: DataFrame, cols: dict[str, Column | str]) -> DataFrame:
+    """Add cleaned copies of several text columns, one stage per step.
+
+    Each step is its own projection, so an intermediate value used twice (a stripped text
+    feeding both the sentinel test and NFKC) is computed once instead of being inlined
+    into every use; all NFKC calls share one Arrow round trip per batch.
+    """
+    names = list(cols)
+    staged = df.select("*", *[py_strip(F.coalesce(col_of(c), F.lit(""))).alias(f"_s_{n}")
+                              for n, c in cols.items()])
+    staged = staged.select("*", *[F.when(F.lower(F.col(f"_s_{n}")).isin(*EMPTY_SENTINELS), F.lit(""))
+                                  .otherwise(F.col(f"_s_{n}")).alias(f"_t_{n}") for n in names]).drop(
+        *[f"_s_{n}" for n in names])
+    staged = staged.select("*", *[_nfkc_batch(F.when(F.col(f"_t_{n}").rlike("[^\\x00-\\x7F]"), F.col(f"_t_{n}")))
+                                  .alias(f"_u_{n}") for n in names])
+    staged = staged.select("*", *[F.coalesce(F.col(f"_u_{n}"), F.col(f"_t_{n}")).alias(f"_v_{n}") for n in names]) \
+        .drop(*[f"_t_{n}" for n in names], *[f"_u_{n}" for n in names])
+    out = staged.select("*", *[collapse_space(F.col(f"_v_{n}")).alias(n + "__clean") for n in names])
+    return out.drop(*[f"_v_{n}" for n in names])
+
+
 def safe_value(c: Column | str) -> Column:
     """NULL and 'nan' / 'none' / 'null' (stripped, any case) give ''; else stripped text."""
     s = py_strip(col_of(c))

@@ -17,7 +17,7 @@ from ..functions.normalize import (StateNames, extract_state_from_city, first_fl
                                    first_int, is_numerical_address, normalized_listing_columns)
 from ..functions.text import clean_text, py_strip
 from ..operators.dedupe import first_per_key, flag_later
-from ..sources.tables import read_states, read_table
+from ..sources.tables import read_states, read_table, spread_for_cpu
 
 BUSINESS_FIELDS = ("name", "address", "website", "phone_number", "reviews_count",
                    "reviews_average", "category", "subcategory", "city", "state", "area")
@@ -72,7 +72,7 @@ def raw_rows(feed: DataFrame, states: StateNames) -> DataFrame:
     name cleaned; state moved out of the city (both stripped); review numbers parsed;
     other business fields as read; text cut to 500 characters; row_signature added.
     """
-    moved = feed.withColumn("_m", extract_state_from_city("city", "state", states))
+    moved = spread_for_cpu(feed).withColumn("_m", extract_state_from_city("city", "state", states))
     shaped = moved.select(
         "raw_id", "file_id",
         clean_text("name").alias("name"),

@@ -28,3 +28,17 @@ def read_states(spark: SparkSession, base_dir: str):
     """The state spellings of the fixed state_lookup dimension."""
     from ..functions.normalize import StateNames
     return StateNames.from_table(read_table(spark, base_dir, "state_lookup"))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row-wise work at least one partition per core.
+
+    A large warehouse scan already yields many more partitions than cores and is returned
+    unchanged; a small table stored as one row group would otherwise be normalised by a
+    single task, so it is spread round-robin first.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
