@@ -193,3 +193,41 @@ def file_load_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("rows", pick).cast("bigint").alias("rows"),
         F.max("last_upload").alias("last_upload"),
         F.count(F.lit(1)).cast("bigint").alias("paths"))
+
+
+# Upper bounds (seconds) of the per-file duration histogram; counts are cumulative.
+DURATION_BOUNDS = (0.5, 1.0, 2.5, 5.0, 10.0, 30.0, 60.0, 120.0, 300.0)
+
+
+def run_metrics(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Run counters and a cumulative histogram of per-file load durations.
+
+    A file's duration is the span between its first and last row arrival. Output rows are
+    (metric, le, value): counters files_loaded, rows_loaded, dead_letters (le NULL), then
+    file_duration_seconds per bound, '+Inf' bound last.
+    """
+    per_file = feed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.unix_micros(F.max("loaded_at")) - F.unix_micros(F.min("loaded_at"))).alias("_us"))
+    per_file = per_file.withColumn("sec", F.col("_us") / F.lit(1_000_000.0))
+    aggs = [F.count(F.lit(1)).alias("files_loaded"), F.sum("rows").alias("rows_loaded")]
+    aggs += [F.count_if(F.col("sec") <= b).alias(f"le_{i}") for i, b in enumerate(DURATION_BOUNDS)]
+    a = per_file.agg(*aggs)
+    dead = registry.agg(F.count_if(F.col("status") == "ERROR").alias("dead_letters"))
+    one = a.crossJoin(dead)
+    rows = [F.struct(F.lit("files_loaded").alias("metric"), F.lit(None).cast("string").alias("le"),
+                     F.col("files_loaded").cast("bigint").alias("value")),
+            F.struct(F.lit("rows_loaded").alias("metric"), F.lit(None).cast("string").alias("le"),
+                     F.col("rows_loaded").cast("bigint").alias("value")),
+            F.struct(F.lit("dead_letters").alias("metric"), F.lit(None).cast("string").alias("le"),
+                     F.col("dead_letters").cast("bigint").alias("value"))]
+    rows += [F.struct(F.lit("file_duration_seconds").alias("metric"), F.lit(str(b)).alias("le"),
+                      F.col(f"le_{i}").cast("bigint").alias("value")) for i, b in enumerate(DURATION_BOUNDS)]
+    rows += [F.struct(F.lit("file_duration_seconds").alias("metric"), F.lit("+Inf").alias("le"),
+                      F.col("files_loaded").cast("bigint").alias("value"))]
+    return one.select(F.explode(F.array(*rows)).alias("m")).select("m.*")
+
+
+def run_metrics_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run counters of files, rows and dead letters with cumulative duration buckets."""
+    return run_metrics(read_table(spark, base_dir, "feed_listings"), read_table(spark, base_dir, "load_registry"))
