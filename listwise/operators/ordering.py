@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .writes import materialize
+
 
 def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
                   partitions: int | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], nam
     # Partition sizes and positions must come from one evaluation of the range partitioning:
     # the sampled range bounds of two evaluations need not agree. A reliable checkpoint (in
     # the cluster's checkpoint folder) pins it.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

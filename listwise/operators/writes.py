@@ -16,7 +16,14 @@ from .dedupe import first_per_key
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage through the checkpoint folder the cluster names (never a local checkpoint)."""
+    """Compute a frame once and cut its lineage through the cluster's checkpoint folder.
+
+    Used where one expensive intermediate feeds several branches of a plan (a self-join
+    would otherwise evaluate it once per branch). Never a local checkpoint: the data stays
+    readable when an executor is lost.
+    """
+    from ..session import work_root
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -25,7 +25,7 @@ from ..functions.normalize import (StateNames, digits_only, extract_state_from_c
                                    normalize_phone)
 from ..functions.text import py_strip
 from ..operators.dedupe import flag_later
-from ..operators.writes import insert_ignore
+from ..operators.writes import insert_ignore, materialize
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
 PLACEHOLDERS = ("n/a", "none", "null", "placeholder", "unknown")
@@ -94,7 +94,7 @@ def _prefix_repeats(checked: DataFrame) -> DataFrame:
 
 
 def phase_strict_statuses(feed: DataFrame) -> DataFrame:
-    checked = _checks(spread_for_cpu(feed), city_first=False)
+    checked = materialize(_checks(spread_for_cpu(feed), city_first=False))
     dups = _prefix_repeats(checked)
     flagged = checked.join(dups, "raw_id", "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))
     return _status(flagged, "_dup")
@@ -120,7 +120,7 @@ def repaired_city_state(feed: DataFrame, states: StateNames) -> DataFrame:
 
 def phase_city_first_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
     repaired = repaired_city_state(spread_for_cpu(feed), states)
-    checked = _checks(repaired, city_first=True).withColumn("_phone", normalize_phone("phone_number"))
+    checked = materialize(_checks(repaired, city_first=True).withColumn("_phone", normalize_phone("phone_number")))
     keys = {"name": F.col("name"), "phone": F.col("_phone"), "city": F.col("city"), "address": F.col("address")}
     passing = flag_later(checked.where("_passes").select("raw_id", *[c.alias(k) for k, c in keys.items()]),
                          {k: F.col(k) for k in keys}, flag="_dup").select("raw_id", "_dup")

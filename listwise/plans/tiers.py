@@ -17,6 +17,7 @@ from ..functions.normalize import (StateNames, extract_state_from_city, first_fl
                                    first_int, is_numerical_address, normalized_listing_columns)
 from ..functions.text import clean_text, py_strip
 from ..operators.dedupe import first_per_key, flag_later
+from ..operators.writes import materialize
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
 BUSINESS_FIELDS = ("name", "address", "website", "phone_number", "reviews_count",
@@ -126,7 +127,7 @@ def quality_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
                  (is_numerical_address("address"), "address"),
                  ((F.col("website") != "") & ~F.col("website").contains("."), "website")]).alias("invalid"),
     )
-    flagged = flag_later(with_lists, {"sig": F.col("signature_hash")}, flag="is_dup")
+    flagged = flag_later(materialize(with_lists), {"sig": F.col("signature_hash")}, flag="is_dup")
     status = (F.when(F.size("missing") > 0, "MISSING")
               .when(F.col("is_dup"), "DUPLICATE")
               .when(F.size("invalid") > 0, "INVALID")
