@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.writes import materialize
 from ..sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -45,6 +46,9 @@ def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         F.when(F.col("n_contents") == 1, F.col("group_size"))
         .otherwise(F.raise_error(F.lit("two different texts share a SHA-256 digest")).cast("long"))
         .alias("group_size"))
+    # Written out, the groups get an exchange of their own in the join, and adaptive execution
+    # can then split the rows of a text that many documents share.
+    groups = materialize(groups)
 
     members = rows.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).cast("int").alias("copies"))
     return members.join(groups, "digest") \
