@@ -20,8 +20,10 @@ columns of the input are ignored.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,64 +44,104 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 WORDS_AT_ONCE = 256
 #: Words of these letters, with or without a full stop or comma, make up most texts.
-PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
+#: A worker forgets the words it has encoded when it knows this many.
+MAX_KNOWN_WORDS = 600_000
 
 
 class WordEncoder:
-    """Ids of distinct words under a vocabulary that drops white space between words.
+    """Ids of distinct words under a vocabulary that drops case and the white space between words.
 
     White space separates pre-tokens in such a vocabulary, so a text's ids are those of its
-    words one after the other, and a word that occurs often is encoded once per batch.
+    words one after the other, and a word that occurs often is encoded once. Words of letters
+    only need no normalising and are one pre-token; they pass a tokenizer without these steps.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        plain = json.loads(vocabulary)
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        plain |= {"normalizer": None, "added_tokens": [],
+                  "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
+        self.letters = Tokenizer.from_str(json.dumps(plain))
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
-        self.stops = {mark: self.ids([mark])[0] for mark in ".,"}
-
-    def ids(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def letters(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that hold letters only; many go through the tokenizer as one text."""
-        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-        out: list[np.ndarray] = []
-        for group, ids in zip(groups, self.ids([" ".join(g) for g in groups])):
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            out += np.split(ids, ends[:-1]) if len(ends) == len(group) else self.ids(group)
-        return out
+        self.stops = {mark: int(self.tokenizer.encode(mark, add_special_tokens=False).ids[0]) for mark in ".,"}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words of letters, many as one text; each ends with an id that marks a word's end."""
+        found, ends, count = [self.ids], [self.bounds], len(self.ids)
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            group = words[i:i + WORDS_AT_ONCE]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, np.uint32)
+            stops = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(stops) != len(group):
+                raise ValueError("the vocabulary does not mark the ends of words")
+            found.append(ids)
+            ends.append(count + stops)
+            count += len(ids)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids, self.bounds = np.concatenate(found), np.concatenate(ends)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and the bounds of each word's ids."""
-        out = np.empty(len(words), object)
-        plain = pc.match_substring_regex(words, PLAIN_WORD)
-        at = np.flatnonzero(plain.to_numpy(zero_copy_only=False))
-        kept = words.filter(plain)
+        small = pc.utf8_lower(words)
+        plain = pc.match_substring_regex(small, PLAIN_WORD)
+        kept = small.filter(plain)
         cores = pc.ascii_rtrim(kept, characters=".,").dictionary_encode()
-        ids = self.letters(cores.dictionary.to_pylist())
-        last = pc.utf8_slice_codeunits(kept, -1)
-        for i, core, mark in zip(at, cores.indices.to_pylist(), last.to_pylist()):
-            out[i] = np.concatenate([ids[core], self.stops[mark]]) if mark in self.stops else ids[core]
-        rest = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
-        for i, x in zip(rest, self.ids(words.take(pa.array(rest)).to_pylist())):
-            out[i] = x
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, out), np.int64, len(out)))])
-        return (np.concatenate(out) if len(out) else np.zeros(0, np.uint32)), bounds
+        core = cores.indices.to_numpy(zero_copy_only=False)
+        cores = cores.dictionary.to_pylist()
+        if len(self.known) > MAX_KNOWN_WORDS:
+            self.forget()
+        self.learn([w for w in cores if w not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, cores), np.int64, len(cores))[core]
+
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        rest = [np.array(x.ids, np.uint32) for x in
+                self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+        pool = np.concatenate([self.ids, *rest])
+        starts, sizes, mark = (np.zeros(len(words), np.int64) for _ in range(3))
+        starts[is_plain], sizes[is_plain] = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
+        sizes[~is_plain] = lengths = np.fromiter(map(len, rest), np.int64, len(rest))
+        starts[~is_plain] = len(self.ids) + np.cumsum(lengths) - lengths
+        for text, i in self.stops.items():
+            mark[is_plain] = np.where(pc.ends_with(kept, text).to_numpy(zero_copy_only=False), i + 1, mark[is_plain])
+        bounds = np.concatenate([[0], np.cumsum(sizes + (mark > 0))])
+        out = np.empty(bounds[-1], np.uint32)
+        to, source = spread(bounds[:-1], sizes), spread(starts, sizes)
+        out[to] = pool[source]
+        out[bounds[1:][mark > 0] - 1] = mark[mark > 0] - 1
+        return out, bounds
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its size."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this worker process; it keeps what it has learnt from task to task."""
+    return WordEncoder(vocabulary)
 
 
 def document_ids(encoder: WordEncoder, texts: pa.Array, end_id: int, at_once: int = 500) -> Iterator[np.ndarray]:
     """The ids of each text, with the end id."""
     words = split_words(texts)
     ids, bounds = encoder.encode(words.vocabulary)
-    sizes = np.diff(bounds).astype(np.int32)
+    sizes = np.diff(bounds)
     for first in range(0, len(texts), at_once):
         ends = words.bounds[first:first + at_once + 1]
         codes = words.codes[ends[0]:ends[-1]]
-        lengths = sizes[codes]
-        stops = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        flat = ids[np.repeat(bounds[codes] - stops[:-1], lengths) + np.arange(stops[-1])]
+        stops = np.concatenate([[0], np.cumsum(sizes[codes])])
+        flat = ids[spread(bounds[codes], sizes[codes])]
         for a, b in zip(stops[ends[:-1] - ends[0]], stops[ends[1:] - ends[0]]):
             yield np.append(flat[a:b], np.uint32(end_id))
 
@@ -134,7 +176,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     names = ["part", "chunk", "first_id", "n_ids", "doc_ids", "n_tokens", "planes"]
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
         chunk, first, held, keys = 0, 0, [], []
 
         def packed() -> pa.RecordBatch:
@@ -179,7 +221,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 data = from_planes(row["planes"], row["n_ids"]).tobytes()
                 sizes = np.array(row["n_tokens"], np.int64)
                 stops = np.cumsum(sizes)
