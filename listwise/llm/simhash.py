@@ -16,8 +16,8 @@ group of n fingerprints gives at most n - 1 links. Documents with one fingerprin
 before the search.
 
 Edge cases: texts with fewer words than a shingle form a single one; texts without words, null
-ones included, have the fingerprint zero and are linked like any other. A null doc_id has no
-component. Repeated doc_ids share a component with all that either row is linked to. An empty
+ones included, have the fingerprint zero and are linked like any other. A null doc_id never names
+a component. Repeated doc_ids share a component with all that either row is linked to. An empty
 table gives an empty result. Other columns of the input are ignored.
 """
 
@@ -29,7 +29,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -65,8 +65,13 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a doc_id."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) for every row, the fingerprint as a signed 64-bit integer."""
+    """(doc_id, row_key, fingerprint) for every row, the fingerprint as a signed 64-bit integer."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(batch.column(1), ""))))
@@ -76,12 +81,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 text = text.as_py()
                 ends = np.cumsum(lengths[a:b] + 1) - 1 if text else np.zeros(0, np.int64)
                 values.append(majority_bits(shingle_hashes(text, ends, shingle_words)))
-            yield pa.record_batch([batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(np.array(values, np.uint64).view(np.int64))],
+                                  ["doc_id", "row_key", "fingerprint"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           T.StructField("fingerprint", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(hashed, schema)
+                           T.StructField("row_key", T.LongType()), T.StructField("fingerprint", T.LongType())])
+    return docs.select("doc_id", "text", row_key()).mapInArrow(hashed, schema)
 
 
 class BKTree:
@@ -149,7 +154,10 @@ def near_links(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) ->
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row; the component is its smallest doc_id."""
+    """(doc_id, row_key, fingerprint, component, component_id) for every row.
+
+    ``component`` is a fingerprint that names the group, ``component_id`` its smallest doc_id.
+    """
     prints = materialize(fingerprints(docs, shingle_words))
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = near_links(prints, radius)
@@ -161,18 +169,23 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     groups = firsts.join(groups, firsts["fingerprint"] == groups["id"], "left") \
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One document of each component: the row with the smallest doc_id, all columns kept."""
-    rows = near_duplicate_components(docs, shingle_words, radius)
-    kept = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), "doc_id")
-    joined = packed.join(kept, packed["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("doc").cast("string")))
-    return joined.withColumn("row", F.row_number().over(first)).where("row = 1").select("doc.*")
+    """One document of each component, with all its columns: the one with the smallest doc_id.
+
+    A document with a null doc_id stays only where no other in its component has an id.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = near_duplicate_components(docs, shingle_words, radius).groupBy("component").agg(first.alias("row_key")) \
+        .select("row_key")
+    packed = docs.select(F.struct("*").alias("doc"), row_key())
+    # Rows that are copies of the one that stays have its key as well.
+    copies = Window.partitionBy("row_key").orderBy("row_key")
+    return packed.join(kept, "row_key", "left_semi") \
+        .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("doc.*")
 
 
 def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
