@@ -44,9 +44,9 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 WORDS_AT_ONCE = 256
 #: Words of these letters, with or without a full stop or comma, make up most texts.
-PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 #: A worker forgets the words it has encoded when it knows this many.
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 400_000
 
 
 class WordEncoder:
@@ -91,9 +91,8 @@ class WordEncoder:
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and the bounds of each word's ids."""
-        small = pc.utf8_lower(words)
-        plain = pc.match_substring_regex(small, PLAIN_WORD)
-        kept = small.filter(plain)
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        kept = pc.utf8_lower(words.filter(plain))
         cores = pc.ascii_rtrim(kept, characters=".,").dictionary_encode()
         core = cores.indices.to_numpy(zero_copy_only=False)
         cores = cores.dictionary.to_pylist()
@@ -132,17 +131,15 @@ def word_encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def document_ids(encoder: WordEncoder, texts: pa.Array, end_id: int, at_once: int = 500) -> Iterator[np.ndarray]:
-    """The ids of each text, with the end id."""
-    words = split_words(texts)
-    ids, bounds = encoder.encode(words.vocabulary)
-    sizes = np.diff(bounds)
+def document_ids(encoder: WordEncoder, texts: pa.Array, end_id: int, at_once: int = 2500) -> Iterator[np.ndarray]:
+    """The ids of each text, with the end id; a few texts at a time bound the memory."""
     for first in range(0, len(texts), at_once):
-        ends = words.bounds[first:first + at_once + 1]
-        codes = words.codes[ends[0]:ends[-1]]
-        stops = np.concatenate([[0], np.cumsum(sizes[codes])])
-        flat = ids[spread(bounds[codes], sizes[codes])]
-        for a, b in zip(stops[ends[:-1] - ends[0]], stops[ends[1:] - ends[0]]):
+        words = split_words(texts.slice(first, at_once))
+        ids, bounds = encoder.encode(words.vocabulary)
+        sizes = np.diff(bounds)[words.codes]
+        stops = np.concatenate([[0], np.cumsum(sizes)])[words.bounds]
+        flat = ids[spread(bounds[words.codes], sizes)]
+        for a, b in zip(stops[:-1], stops[1:]):
             yield np.append(flat[a:b], np.uint32(end_id))
 
 

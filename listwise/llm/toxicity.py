@@ -2,8 +2,9 @@
 
 The kernel compares words by the subsequences of ``LENGTH`` characters that they share. A
 subsequence may skip characters, up to a stretch of ``STRETCH``, and counts less for each one
-skipped (``DECAY``). So "st.upid" or "stuupid" stay close to "stupid", and inflected forms to
-their stem. Runs of single characters ("s t u p i d") are read as one word as well.
+skipped (``DECAY``). So "stuupid" stays close to "stupid", and inflected forms to their stem.
+Punctuation inside words is skipped, and runs of single characters ("s t u p i d") are read as
+one word as well.
 
 Training uses labelled texts only, at most ``MAX_TEXTS`` of them, chosen by a hash of doc_id:
 
@@ -13,7 +14,7 @@ Training uses labelled texts only, at most ``MAX_TEXTS`` of them, chosen by a ha
    span the space in which the machine (squared hinge loss) finds its separating direction.
 3. The direction is a sum of landmarks' subsequences, so it unrolls into one table of weights per
    subsequence. Scoring a word takes a few look-ups, whatever the number of landmarks.
-4. A logistic curve over how many words of a text reach which score gives the text's score.
+4. A logistic curve over how far the words of a text score above two levels gives its score.
 
 Edge cases: null, empty and wordless texts get the score of a text in which nothing was found.
 Labels that are null are skipped; of several labels of one doc_id the largest counts. Without
@@ -45,8 +46,8 @@ MAX_TEXTS = 20_000
 MAX_WORDS = 40_000
 LANDMARKS = 400
 FOLDS = 5
-#: Edges of the word scores that a text's counts are taken between.
-LEVELS = np.array([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.75, 0.9])
+#: A text is judged by how far its words score above these levels.
+LEVELS = (0.1, 0.3)
 PATTERNS = [(0, *middle) for middle in combinations(range(1, STRETCH), LENGTH - 1)]
 WEIGHTS = np.array([DECAY ** (pattern[-1] + 1 - LENGTH) for pattern in PATTERNS], np.float32)
 
@@ -98,7 +99,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """
     words = split_words(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"^[^\pL\pN]+|[^\pL\pN]+$", "")
+    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
     single = (pc.utf8_length(bare).to_numpy(zero_copy_only=False) == 1)[words.codes]
     edge = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]]).astype(np.int8)))
     joined, owners = [], []
@@ -115,24 +116,22 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
             np.concatenate([renamed[:len(bare)][words.codes], renamed[len(bare):]]), encoded.dictionary)
 
 
-def text_counts(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """For each text how many words reach each level, as logarithms, with the number of words."""
+def text_features(texts: pa.Array, table: np.ndarray) -> np.ndarray:
+    """For each text the squared excess of its words over each level, and its length, as logarithms."""
     text, word, vocabulary = plain_words(texts)
-    level = np.searchsorted(LEVELS, Subsequences(vocabulary).sums(table), side="right")[word]
-    width = len(LEVELS) + 1
-    counts = np.bincount(text * width + level, minlength=len(texts) * width).reshape(-1, width)
-    # Entry k counts the words that reach level k; entry 0 counts all.
-    return np.log1p(counts[:, ::-1].cumsum(axis=1)[:, ::-1])
+    scores = Subsequences(vocabulary).sums(table)
+    excess = [np.bincount(text, (np.maximum(scores - level, 0) ** 2)[word], len(texts)) for level in LEVELS]
+    return np.log1p(np.column_stack([*(10 * x for x in excess), np.bincount(text, minlength=len(texts))]))
 
 
 class Model(NamedTuple):
-    """Weights of subsequences, and of a text's counts; the last of these is the intercept."""
+    """Weights of subsequences, and of a text's features; the last of these is the intercept."""
 
     table: np.ndarray
-    counts: np.ndarray
+    features: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-(text_counts(texts, self.table) @ self.counts[:-1] + self.counts[-1])))
+        return 1 / (1 + np.exp(-(text_features(texts, self.table) @ self.features[:-1] + self.features[-1])))
 
 
 def fit_direction(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int) -> np.ndarray:
@@ -220,13 +219,13 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_wo
     table = fit_direction([r["word"] for r in stats], toxic, clean, landmarks)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = text_counts(batch.column(0), shared.value)
-            yield pa.record_batch([pa.array(list(counts), pa.list_(pa.float64())), batch.column(1)], ["counts", "toxic"])
+            features = text_features(batch.column(0), shared.value)
+            yield pa.record_batch([pa.array(list(features), pa.list_(pa.float64())), batch.column(1)], ["features", "toxic"])
 
-    found = rows.mapInArrow(count_rows, "counts array<double>, toxic int").collect()
-    return Model(table, fit_logistic(np.array([r["counts"] for r in found]), np.array([r["toxic"] for r in found], float)))
+    found = rows.mapInArrow(feature_rows, "features array<double>, toxic int").collect()
+    return Model(table, fit_logistic(np.array([r["features"] for r in found]), np.array([r["toxic"] for r in found], float)))
 
 
 def score_texts(docs: DataFrame, model: Model | None) -> DataFrame:
