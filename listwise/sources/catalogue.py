@@ -2,7 +2,7 @@
 
 Each spec names the source's CSV columns, the renames applied on load, the columns cleaned
 as spreadsheet numbers, and the upsert key (columns not updated on conflict). One generic
-loader serves all of them: read with a declared all-text schema, rename, clean, then keep
+loader serves all of them: find the columns by header name, rename, clean, then keep
 one row per key with later rows updating earlier ones (``upsert_first_last``).
 """
 
@@ -12,10 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.normalize import decimal_text
-from ..functions.text import is_null_or_empty
 from ..operators.writes import upsert_first_last
 
 
@@ -27,6 +25,7 @@ class SourceSpec:
     decimals: tuple[str, ...] = ()
     key: tuple[str, ...] = ("name", "address")
     spaces_to_underscores: bool = False
+    keep_first: tuple[str, ...] = ()
 
     def output_columns(self) -> list[str]:
         out = []
@@ -86,11 +85,11 @@ SOURCES = (
                {"Salary": "avg_salary", "Mail": "email"}, spaces_to_underscores=True),
     SourceSpec("yellow_pages", ("Name", "Address", "Area", "Number", "Mail", "Category", "Pincode", "City", "State",
                                 "Country"), {"Mail": "email"}, spaces_to_underscores=True),
-    SourceSpec("amazon_products", PRODUCT_COLUMNS, key=("asin",)),
-    SourceSpec("dmart_products", PRODUCT_COLUMNS, key=("asin",)),
-    SourceSpec("flipkart_products", PRODUCT_COLUMNS, key=("asin",)),
-    SourceSpec("india_mart", PRODUCT_COLUMNS, key=("asin",)),
-    SourceSpec("jio_mart", PRODUCT_COLUMNS, key=("asin",)),
+    SourceSpec("amazon_products", PRODUCT_COLUMNS, key=("asin",), keep_first=("boughtinlastmonth",)),
+    SourceSpec("dmart_products", PRODUCT_COLUMNS, key=("asin",), keep_first=("boughtinlastmonth",)),
+    SourceSpec("flipkart_products", PRODUCT_COLUMNS, key=("asin",), keep_first=("boughtinlastmonth",)),
+    SourceSpec("india_mart", PRODUCT_COLUMNS, key=("asin",), keep_first=("boughtinlastmonth",)),
+    SourceSpec("jio_mart", PRODUCT_COLUMNS, key=("asin",), keep_first=("boughtinlastmonth",)),
     SourceSpec("big_basket", GROCERY_COLUMNS, key=("product", "brand"), spaces_to_underscores=True),
     SourceSpec("blinkit", GROCERY_COLUMNS, key=("product", "brand"), spaces_to_underscores=True),
     SourceSpec("vivo", ("POS ID", "HARDWARE ID", "STORE ID", "MERCHANT NAME", "STORE NAME", "Address", "City", "State",
@@ -100,13 +99,16 @@ SOURCES_BY_TABLE = {s.table: s for s in SOURCES}
 
 
 def read_source(spark: SparkSession, spec: SourceSpec, paths: list[str] | str) -> DataFrame:
-    """A source's CSV files with their declared (all-text) columns, renamed as loaded."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns])
-    raw = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-           .option("enforceSchema", True).csv(paths))
-    named = raw.toDF(*spec.output_columns())
-    seq = F.struct(F.col("_metadata.file_path").alias("f"), F.monotonically_increasing_id().alias("i"))
-    return named.withColumn("_seq", seq)
+    """A source's CSV files, with columns found by header name and renamed as loaded.
+
+    The header may have any order and more columns; a column that it lacks is NULL. Files read
+    together share a header.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(paths)
+    present = {c.strip().lower(): c for c in reversed(raw.columns)}
+    columns = [(F.col(f"`{present[c.lower()]}`") if c.lower() in present else F.lit(None)).cast("string").alias(name)
+               for c, name in zip(spec.columns, spec.output_columns())]
+    return raw.select(*columns, F.struct(F.col("_metadata.file_path").alias("f"), F.monotonically_increasing_id().alias("i")).alias("_seq"))
 
 
 def load_source(rows: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -116,9 +118,10 @@ def load_source(rows: DataFrame, spec: SourceSpec) -> DataFrame:
         out = out.withColumn(c, decimal_text(c))
     null_key = F.exists(F.array(*[F.col(k) for k in spec.key]), lambda x: x.isNull())
     keyed = out.where(~null_key).withColumn("_key", F.to_json(F.struct(*[F.col(k) for k in spec.key])))
-    others = [c for c in spec.output_columns() if c not in spec.key]
+    first = [*spec.key, *spec.keep_first]
+    others = [c for c in spec.output_columns() if c not in first]
     if others:
-        merged = upsert_first_last(keyed, "_key", F.col("_seq"), others, list(spec.key))
+        merged = upsert_first_last(keyed, "_key", F.col("_seq"), others, first)
     else:
         merged = keyed.groupBy("_key").agg(*[F.min_by(k, "_seq").alias(k) for k in spec.key])
     # A NULL key part never conflicts with anything, so such rows are all stored.
@@ -138,8 +141,3 @@ def catalogue_summary(loaded: dict[str, DataFrame], raw: dict[str, DataFrame]) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def blank_key_rows(rows: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Rows whose key has a blank part (they are stored but never merge with others)."""
-    return rows.where(F.exists(F.array(*[F.col(k) for k in spec.key]), lambda x: is_null_or_empty(x)))

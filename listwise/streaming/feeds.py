@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,15 @@ ERROR_TEXT_LIMIT = 2000
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over one Parquet table of the warehouse, schema declared from the table."""
+    """A file stream over one Parquet table of the warehouse, schema declared from the table.
+
+    A pattern that only the table's own name matches lets the table be one file or a folder.
+    """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _partials_writer(out_path: str):
@@ -96,7 +100,9 @@ def _existing(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None
     """Stored rows of earlier batches (a re-run batch never sees its own partial output)."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return df.where(F.col("batch_id") != batch_id)
 
@@ -107,13 +113,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, states: StateNames, raw_path:
     spark = batch.sparkSession
     bad = batch.where(F.col("raw_id").isNull() | F.col("file_id").isNull())
     good = batch.where(F.col("raw_id").isNotNull() & F.col("file_id").isNotNull())
-    rows = raw_rows(good, states).join(good.select("raw_id", "line_no"), "raw_id")
-    first = first_per_key(rows, {"row_signature": F.col("row_signature")})
+    first = first_per_key(raw_rows(good, states), {"row_signature": F.col("row_signature")})
     stored = _existing(spark, raw_path, batch_id)
     if stored is not None:
         first = first.join(stored.select("row_signature"), "row_signature", "left_anti")
     out = f"{raw_path}/batch_id={batch_id}"
-    first.drop("line_no").write.mode("overwrite").parquet(out)
+    first.write.mode("overwrite").parquet(out)
     new_rows = spark.read.parquet(out)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     inserted = new_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_inserted"))

@@ -8,15 +8,9 @@ from listwise.plans import master_load, products
 
 
 def dec(v):
-    if v is None:
-        return None
-    s = v.strip()
-    if s.endswith(".0"):
-        s = s[:-2]
-    s = s.strip()
-    if s in ("", "nan", "None"):
-        return None
-    return s[1:] if len(s) > 1 and s[0] == "0" else s
+    """A spreadsheet number as text: no '.0' at the end, no single leading zero; nothing for a blank."""
+    number = re.fullmatch(r"\s*(.*?)\s*(?:\.0\s*)?", v or "", re.S)[1]
+    return None if number in ("", "nan", "None") else re.sub(r"^0(?=.)", "", number, flags=re.S)
 
 
 UPDATED = ("business_name", "business_category", "ratings", "primary_phone", "email", "address", "city", "state")
