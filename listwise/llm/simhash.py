@@ -36,7 +36,7 @@ from xxhash import xxh64_intdigest
 
 from ..operators.writes import materialize
 from ..sources.tables import read_table
-from .components import connected_components
+from ..operators.components import connected_components
 
 SHINGLE_WORDS = 3
 RADIUS = 3
