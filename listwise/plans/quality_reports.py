@@ -1,7 +1,6 @@
 """Reports over the quality tiers and the batch log.
 
-The clean and master tiers are the DataFrames of ``listwise.plans.tiers``; a deployment
-reads them from their stored tables instead, the plans are the same.
+The reports read the tiers that ``listwise.plans.quality_sync`` has written.
 """
 
 from __future__ import annotations
@@ -16,15 +15,15 @@ from ..functions.numbers import pct_half_up
 from ..functions.text import py_strip
 from ..operators.ordering import offset_page, top_k
 from ..sources.tables import read_states, read_table
-from . import tiers
+from . import quality_sync, tiers
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tiers.quality_sync_clean_master(spark, base_dir)
+    return quality_sync.clean_listings(spark, base_dir)
 
 
 def _master(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tiers.master_listing_build(spark, base_dir)
+    return quality_sync.master_listings(spark, base_dir)
 
 
 def clean_listing_page(spark: SparkSession, base_dir: str, page: int = 3, limit: int = 50) -> DataFrame:
@@ -69,8 +68,7 @@ def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicates_by_state(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """States with most DUPLICATE rows over all feed rows (before the business-key dedupe)."""
-    st = tiers.statuses_job(spark, base_dir).where(F.col("validation_status") == "DUPLICATE")
-    counts = st.groupBy("state").agg(F.count(F.lit(1)).alias("duplicates"))
+    counts = quality_sync.current(spark, base_dir, "audit").groupBy("state").agg(F.count(F.lit(1)).alias("duplicates"))
     return top_k(counts, [F.desc("duplicates"), F.asc("state")], k)
 
 

@@ -4,8 +4,8 @@ raw     every loaded row once per exact business content (row signature), lightl
 clean   every row validated and given a quality status, one row per business key.
 master  the first VALID row of each business key.
 
-The batch functions here are the declarative form of the tiers; ``quality_sync`` and the
-streaming ingest in ``listwise.streaming`` write the same rows incrementally.
+The functions here say what the tiers hold; ``listwise.plans.quality_sync`` and the streaming
+ingest in ``listwise.streaming`` write the same rows batch by batch.
 """
 
 from __future__ import annotations
