@@ -83,9 +83,14 @@ def _prefix_repeats(checked: DataFrame) -> DataFrame:
     base = checked.where("_passes").select(
         "raw_id", py_strip(F.col("name")).alias("_nm"), digits_only("phone_number").alias("_ph"),
         py_strip(F.col("address")).alias("_ad"))
+    # Only names and phones that repeat can hold duplicates, and only beginnings as long as some
+    # address of the same name and phone can equal one.
+    lengths = base.groupBy("_nm", "_ph").agg(F.count(F.lit(1)).alias("_n"), F.collect_set(F.length("_ad")).alias("_lengths")) \
+        .where("_n > 1").drop("_n")
+    base = base.join(lengths, ["_nm", "_ph"])
     prefixes = base.select(
         "raw_id", "_nm", "_ph",
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length("_ad"), F.lit(1))),
+        F.explode(F.transform(F.filter("_lengths", lambda n: n <= F.length("_ad")),
                               lambda n: F.md5(F.left(F.col("_ad"), n)))).alias("_pfx"))
     owners = prefixes.groupBy("_nm", "_ph", "_pfx").agg(F.min("raw_id").alias("_first"))
     probe = base.select("raw_id", "_nm", "_ph", F.md5(F.col("_ad")).alias("_pfx"))
@@ -155,9 +160,12 @@ def cleaned_structured(statuses: DataFrame) -> DataFrame:
 
 def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: DataFrame | None,
               states: StateNames | None = None) -> tuple[DataFrame, DataFrame]:
-    """One phase run: new validation rows and new clean rows (insert-ignore on the clean key)."""
-    pending = pending_rows(feed, validation_tier)
-    st = phase_city_first_statuses(pending, states) if states is not None else phase_strict_statuses(pending)
+    """One phase run: new validation rows and new clean rows (insert-ignore on the clean key).
+
+    New rows are compared with all earlier ones, so several runs give the statuses of one.
+    """
+    st = phase_city_first_statuses(feed, states) if states is not None else phase_strict_statuses(feed)
+    st = pending_rows(st, validation_tier)
     validation_rows = st.select("raw_id", "validation_status", "missing_fields", "invalid_format_fields",
                                 F.when(F.col("validation_status") == "STRUCTURED", "CLEANED")
                                 .otherwise("NOT_STARTED").alias("cleaning_status"))
