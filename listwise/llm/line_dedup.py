@@ -18,7 +18,6 @@ gives an empty result. Other columns of the input are ignored.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
+from .twice_seen import FILTER_BITS, filter_repeated, may_repeat
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
-SLICES = 256
-FILTER_BITS = 1 << 27
 BLANKS = " \t\n\v\f\r"
 
 
@@ -59,67 +57,22 @@ def hashes_of(keys: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys.cast(pa.binary()).to_pylist()), np.uint64, len(keys))
 
 
-def probes(hashes: np.ndarray, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two positions in a hash's slice; the top byte has chosen the slice."""
-    mask = np.uint64(slice_bits - 1)
-    return (hashes & mask).astype(np.int64), ((hashes >> np.uint64(26)) & mask).astype(np.int64)
-
-
-def repeated_hashes(docs: DataFrame, min_chars: int, filter_bits: int) -> np.ndarray:
-    """The Bloom filter of key hashes seen at least twice, one row of bits per slice."""
-    slice_bits = filter_bits // SLICES
-
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, key, keys = distinct_keys(batch.column(0), min_chars)
-            # Two copies of a hash tell a filter all that more copies would.
-            times = np.minimum(np.bincount(key, minlength=len(keys)), 2)
-            hashes = np.sort(np.repeat(hashes_of(keys), times))
-            parts = (hashes >> np.uint64(56)).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(parts)) + 1
-            pieces = np.split(hashes, cuts) if len(hashes) else []
-            yield pa.record_batch([pa.array([int(p[0] >> np.uint64(56)) for p in pieces], pa.int32()),
-                                   pa.array([p.tobytes() for p in pieces], pa.binary())], ["slice", "hashes"])
-
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        again: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen = once.setdefault(part, np.zeros(slice_bits, bool))
-                twice = again.setdefault(part, np.zeros(slice_bits, bool))
-                hashes, times = np.unique(np.frombuffer(data, np.uint64), return_counts=True)
-                a, b = probes(hashes, slice_bits)
-                repeat = (times > 1) | (seen[a] & seen[b])
-                twice[a[repeat]] = twice[b[repeat]] = True
-                seen[a] = seen[b] = True
-        yield pa.record_batch([pa.array(list(again), pa.int32()),
-                               pa.array([zlib.compress(np.packbits(x).tobytes(), 1) for x in again.values()],
-                                        pa.binary())], ["slice", "bits"])
-
-    rows = docs.select("text").mapInArrow(sliced, "slice int, hashes binary") \
-        .repartition("slice").mapInArrow(filled, "slice int, bits binary").collect()
-    found = np.zeros((SLICES, slice_bits // 8), np.uint8)
-    for row in rows:
-        found[row["slice"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
-    return found
-
-
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
                         filter_bits: int = FILTER_BITS) -> DataFrame:
     """doc_id, text without the dropped lines, n_lines before dropping and n_dropped."""
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, min_chars, filter_bits))
+
+    def key_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        _, key, keys = distinct_keys(batch.column(0), min_chars)
+        return hashes_of(keys), np.bincount(key, minlength=len(keys))
+
+    shared = docs.sparkSession.sparkContext.broadcast(filter_repeated(docs.select("text"), key_hashes, filter_bits))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, key, keys = distinct_keys(batch.column(1), min_chars)
-            hashes = hashes_of(keys)
-            part = (hashes >> np.uint64(56)).astype(np.int64)
-            hit = np.ones(len(keys), bool)
-            for at in probes(hashes, filter_bits // SLICES):
-                hit &= (shared.value[part, at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+            hit = may_repeat(shared.value, hashes_of(keys))
             chosen = hit[key] if len(key) else np.zeros(0, bool)
             yield pa.record_batch([batch.column(0).take(pa.array(text[chosen])), keys.take(pa.array(key[chosen]))],
                                   ["doc_id", "key"])

@@ -8,14 +8,14 @@ each string of ``SPAN`` bytes, the ``LEAD`` bytes with the smallest hash are its
 strings have equal anchors at equal places, so only strings with the same anchor need comparing.
 Neighbouring strings mostly share an anchor; such a run is one suffix with some text before it.
 
-1. Runs are counted by anchor and by content. Anchors that occur once are unique text. Runs with
-   equal content are repeated as a whole.
+1. Runs are counted by anchor and by content. Anchors that occur once are unique text; two Bloom
+   filters keep most of them out of the shuffle. Runs with equal content are repeated as a whole.
 2. What is left are runs with a common anchor but different text around it. They are
    range-partitioned by the anchor's bytes, with splitters that Spark samples, and by content, so
    that a passage which a third of all texts quote is cut into many buckets.
 3. Each bucket sorts its strings, by fingerprint, and compares neighbours. The first and the last
-   anchor of a bucket may go on in the next ones: their strings are compared across the
-   boundaries, by an aggregation.
+   anchor of a bucket may go on in the next ones: one of each of their different strings is
+   compared once more, across the boundaries.
 
 Edge cases: null texts are empty; texts shorter than ``SPAN`` bytes lose nothing. Repeated rows
 are copies of each other. An empty table gives an empty result. Other columns of the input are
@@ -25,7 +25,7 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,17 @@ from xxhash import xxh3_64_intdigest
 from ..operators.writes import materialize
 from ..session import run_folder
 from ..sources.tables import read_table
+from .twice_seen import filter_repeated, may_repeat
 
 SPAN = 400
 LEAD = 32
 #: Bytes of text looked at together: few enough to stay in a processor's cache.
 BLOCK_BYTES = 1 << 18
 #: Bytes of runs that a bucket compares together.
-BUCKET_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 21
+#: Runs of an open anchor that are compared together, and bits that name a slice of their strings.
+OPEN_RUNS = 3000
+SLICE_BITS = 10
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,45 +135,58 @@ def run_strings(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, np.array([r["start"] for r in rows])[row] + within, fingerprints(np.frombuffer(data, np.uint8), begins[row] + within)
 
 
+def repeats(prints: np.ndarray) -> np.ndarray:
+    """Which fingerprints occur more than once: neighbours in sorted order that are equal."""
+    order = np.argsort(prints, kind="stable")
+    same = prints[order][1:] == prints[order][:-1]
+    found = np.zeros(len(prints), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
+def string_runs(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Strings as (row_key, start, size), with those that follow each other in a text as one row."""
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] - starts[:-1] > 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(keys)) - 1
+    size = starts[last] - starts[first] + 1 if len(keys) else first
+    return pa.record_batch([pa.array(keys[first]), pa.array(starts[first]), pa.array(size.astype(np.int64)),
+                            pa.nulls(len(first), pa.int32()), pa.nulls(len(first), pa.binary())], BUCKET_COLUMNS)
+
+
+BUCKET_COLUMNS = ["row_key", "start", "size", "slice", "strings"]
+BUCKET_SCHEMA = "row_key long, start long, size long, slice int, strings binary"
+
+
 def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings of sorted runs as (row_key, start, size); open ones with lead and print."""
-    def out(rows: list[dict], row: np.ndarray, start: np.ndarray, size: np.ndarray, prints: np.ndarray | None) -> pa.RecordBatch:
-        keys = np.array([r["row_key"] for r in rows], np.int64)[row]
-        empty = pa.nulls(len(row), pa.int64())
-        leads = empty if prints is None else pa.array(np.array([r["lead"] for r in rows], np.int64)[row])
-        return pa.record_batch([pa.array(keys), pa.array(start.astype(np.int64)), pa.array(size.astype(np.int64)), leads,
-                                empty if prints is None else pa.array(prints.view(np.int64))],
-                               ["row_key", "start", "size", "lead", "print"])
-
-    def open_strings(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        for i in range(0, len(rows), 2000):
-            row, start, prints = run_strings(rows[i:i + 2000])
-            yield out(rows[i:i + 2000], row, start, np.ones(len(row)), prints)
-
-    def settled(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        if rows:
-            row, start, prints = run_strings(rows)
-            order = np.argsort(prints, kind="stable")
-            same = prints[order][1:] == prints[order][:-1]
-            repeated = np.zeros(len(row), bool)
-            repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-            edge = np.flatnonzero(np.diff(np.concatenate([[-1], np.where(repeated, row, -1), [-1]])))
-            first = edge[:-1][repeated[edge[:-1]]] if len(edge) else edge
-            stops = edge[np.searchsorted(edge, first, side="right")]
-            yield out(rows, row[first], start[first], stops - first, None)
-
-    first, held, size = None, [], 0
+    """Repeated strings of sorted runs; strings to compare across boundaries are packed by slice."""
+    def settled(rows: list[dict], is_open: bool = False) -> Iterator[pa.RecordBatch]:
+        if not rows:
+            return
+        row, start, prints = run_strings(rows)
+        keys, repeated = np.array([r["row_key"] for r in rows], np.int64)[row], repeats(prints)
+        yield string_runs(keys[repeated], start[repeated])
+        if is_open:
+            # A string that is known to repeat still tells its copies elsewhere; one of it will do.
+            prints, one = np.unique(prints, return_index=True)
+            packed = np.column_stack([prints.view(np.int64), keys[one], start[one]])
+            slices = (prints >> np.uint64(64 - SLICE_BITS)).astype(np.int32)
+            cuts = np.flatnonzero(np.diff(slices)) + 1
+            parts = np.split(packed, cuts)
+            none = pa.nulls(len(parts), pa.int64())
+            yield pa.record_batch([none, none, none, pa.array(slices[np.concatenate([[0], cuts])]),
+                                   pa.array([p.tobytes() for p in parts], pa.binary())], BUCKET_COLUMNS)
+
+    first, held, size, mark = None, [], 0, 0
     rows = (r for batch in batches for r in batch.to_pylist())
     for anchor, group in groupby(rows, key=lambda r: r["anchor_bytes"]):
         if first is None:
             first = anchor
-            part = []
-            for row in group:  # one anchor may fill the bucket, so its strings leave at once
-                part.append(row)
-                if len(part) == 2000:
-                    yield from open_strings(part)
-                    part = []
-            yield from open_strings(part)
+            while part := list(islice(group, OPEN_RUNS)):  # one anchor may fill the bucket
+                yield from settled(part, is_open=True)
             continue
         if size > BUCKET_BYTES:
             yield from settled(held)
@@ -177,9 +194,17 @@ def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         last, mark = list(group), len(held)
         held += last
         size += sum(len(r["content"]) for r in last)
-    if held:
-        yield from settled(held[:mark])
-        yield from open_strings(held[mark:])
+    yield from settled(held[:mark])
+    yield from settled(held[mark:], is_open=True)
+
+
+def compare_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated strings among those that several buckets have left open."""
+    parts = [np.frombuffer(x, np.int64).reshape(-1, 3) for batch in batches for x in batch.column(0).to_pylist()]
+    if parts:
+        strings = np.concatenate(parts)
+        strings = strings[repeats(strings[:, 0])]
+        yield string_runs(strings[:, 1], strings[:, 2]).select(BUCKET_COLUMNS[:3])
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
@@ -198,12 +223,22 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     texts.mapInArrow(runs, "row_key long, start int, size short, anchor short, lead long, digest long") \
         .write.option("compression", "zstd").parquet(path)
     found = spark.read.parquet(path)
-    contents = found.groupBy("lead", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "start")).alias("sample"))
+    lead_prints = lambda column: mixed(column.to_numpy(zero_copy_only=False).view(np.uint64))
+    shared = spark.sparkContext.broadcast(filter_repeated(
+        found.select("lead"), lambda batch: np.unique(lead_prints(batch.column(0)), return_counts=True)))
+
+    def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_repeat(shared.value, lead_prints(batch.column("lead")))))
+
+    found = found.mapInArrow(suspected, found.schema)
+    place = F.xxhash64("row_key", "start")
+    contents = found.groupBy("lead", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("sample"))
     leads = contents.groupBy("lead").agg(F.sum("copies").alias("runs"), F.count(F.lit(1)).alias("contents")).where("runs > 1")
     contents = contents.join(leads, "lead").select("lead", "digest", "copies", "sample", "contents")
-    marked = materialize(found.join(contents, ["lead", "digest"]).where(
-        "copies > 1 OR contents > 1").select("row_key", "start", "size", "anchor", "lead", "digest", "copies", (
-            (F.col("contents") > 1) & (F.struct("row_key", "start") == F.col("sample"))).alias("compare")))
+    marked = materialize(found.join(contents, ["lead", "digest"]).select(
+        "row_key", "start", "size", "anchor", "digest", "copies",
+        ((F.col("contents") > 1) & (place == F.col("sample"))).alias("compare")).where("copies > 1 OR compare"))
     whole = marked.where("copies > 1").select("row_key", F.col("start").cast("long"), F.col("size").cast("long"))
 
     def contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,20 +247,20 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
             for key, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 for p in parts:
                     at = p["start"] + p["anchor"]
-                    rows.append((text[at:at + LEAD], p["digest"], key, p["start"], p["lead"], text[p["start"]:p["start"] + p["size"] + SPAN - 1]))
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                    rows.append((text[at:at + LEAD], p["digest"], key, p["start"], text[p["start"]:p["start"] + p["size"] + SPAN - 1]))
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                  ["anchor_bytes", "digest", "row_key", "start", "lead", "content"])
+                                  ["anchor_bytes", "digest", "row_key", "start", "content"])
 
-    wanted = marked.where("compare").groupBy("row_key").agg(F.collect_set(F.struct("start", "size", "anchor", "lead", "digest")).alias("parts"))
+    wanted = marked.where("compare").groupBy("row_key").agg(F.collect_set(F.struct("start", "size", "anchor", "digest")).alias("parts"))
     pieces = texts.join(wanted, "row_key").select("row_key", "data", "parts").mapInArrow(
-        contents_of, "anchor_bytes binary, digest long, row_key long, start long, lead long, content binary")
+        contents_of, "anchor_bytes binary, digest long, row_key long, start long, content binary")
     compared = materialize(pieces.repartitionByRange("anchor_bytes", "digest").sortWithinPartitions("anchor_bytes", "digest")
-                           .mapInArrow(compare_bucket, "row_key long, start long, size long, lead long, print long"))
-    still_open = compared.where("print IS NOT NULL")
-    across = still_open.groupBy("lead", "print").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    crossing = still_open.join(across, ["lead", "print"]).select("row_key", "start", "size")
-    return whole.union(compared.where("print IS NULL").select("row_key", "start", "size")).union(crossing)
+                           .mapInArrow(compare_bucket, BUCKET_SCHEMA))
+    inside = compared.where("slice IS NULL").select("row_key", "start", "size")
+    across = compared.where("slice IS NOT NULL").repartition("slice").select("strings") \
+        .mapInArrow(compare_across, "row_key long, start long, size long")
+    return whole.union(inside).union(across)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

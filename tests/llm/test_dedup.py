@@ -8,7 +8,7 @@ import duckdb
 import pytest
 import xxhash
 
-from listwise.llm import exact_dedup, line_dedup, simhash, suffix_dedup
+from listwise.llm import exact_dedup, line_dedup, simhash, suffix_dedup, twice_seen
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 BLANKS = " \t\n\v\f\r"
@@ -38,7 +38,7 @@ def test_exact_groups_match_sql(spark, sf001, same_rows):
         same_rows(exact_dedup.exact_duplicate_groups(spark, sf001).collect(), db.sql(exact_dedup.EXACT_DUPLICATE_GROUPS_SQL).fetchall())
 
 
-@pytest.mark.parametrize("filter_bits", [line_dedup.FILTER_BITS, 1 << 12])
+@pytest.mark.parametrize("filter_bits", [twice_seen.FILTER_BITS, 1 << 12])
 def test_repeated_lines(docs, corpus, same_rows, filter_bits):
     """A filter that is far too small only suspects more lines; the result stays the same."""
     key = lambda line: line.strip(BLANKS).translate(LOWER)
