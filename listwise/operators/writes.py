@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .dedupe import first_per_key
@@ -27,6 +27,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def newest_version(spark: SparkSession, store: str) -> int:
+    """Number of the newest whole version of a stored table, 0 if there is none.
+
+    Versions are folders ``<store>/version=<n>``. Spark shows the files of a write only when all
+    are there, so a failed write leaves the version before it the newest.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(store)
+    number = F.regexp_extract("path", "/version=([0-9]+)/[^/]*$", 1)
+    return files.agg(F.coalesce(F.max(number.try_cast("int")), F.lit(0))).first()[0]
+
+
+def write_version(rows: DataFrame, store: str) -> str:
+    """Write the next version of a stored table; readers keep the old one until it is whole."""
+    path = f"{store}/version={newest_version(rows.sparkSession, store) + 1}"
+    rows.write.mode("overwrite").parquet(path)
+    return path
+
+
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: dict[str, Column],
                   id_col: str) -> DataFrame:
     """Rows of ``batch`` to append: the first row (lowest id) of each key, minus keys in target.

@@ -113,4 +113,5 @@ def canonical_state_category_rollup(spark: SparkSession, base_dir: str) -> DataF
         F.array_sort(F.collect_set(F.coalesce(F.col("state"), F.lit("")))).alias("raw_states"),
         F.array_sort(F.collect_set(F.coalesce(F.col("category"), F.lit("")))).alias("raw_categories"))
     return out.select("display_state", "master_category", "rows", "raw_states", "raw_categories",
-                      (F.col("master_category") == "OTHER").alias("is_other"))
+                      (F.col("master_category") == "OTHER").alias("is_other")) \
+        .orderBy("display_state", "is_other", "master_category")

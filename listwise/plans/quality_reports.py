@@ -232,7 +232,8 @@ group by 1
 
 def today_counts(spark: SparkSession, base_dir: str, today: date | str = "2025-12-31") -> DataFrame:
     """Batches and rows processed on one UTC day."""
-    log = read_table(spark, base_dir, "batch_log").where(F.to_date("logged_at") == F.lit(today).cast("date"))
+    day = F.lit(today).cast("date").cast("timestamp")
+    log = read_table(spark, base_dir, "batch_log").where((F.col("logged_at") >= day) & (F.col("logged_at") < day + F.expr("INTERVAL 1 DAY")))
     return log.agg(F.count(F.lit(1)).alias("batches"),
                    F.coalesce(F.sum("total_processed"), F.lit(0)).cast("bigint").alias("processed"),
                    F.coalesce(F.sum("valid_count"), F.lit(0)).cast("bigint").alias("valid"))
@@ -271,8 +272,3 @@ def repair_city_state(clean: DataFrame, states: StateNames) -> DataFrame:
 def repair_city_state_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean tier after the city/state repair."""
     return repair_city_state(_clean(spark, base_dir), read_states(spark, base_dir))
-
-
-def overwrite_clean_tier(repaired: DataFrame, path: str) -> None:
-    """Replace the stored clean tier as one unit (the repaired frame is materialised first)."""
-    repaired.checkpoint(eager=True).write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import digits_only
 from ..functions.text import py_strip
 from ..operators.dedupe import first_per_key, later_copies
+from ..operators.writes import newest_version, write_version
 from ..sources.tables import read_table
 from .phase import phase_strict_statuses
 from .raw_reports import coalesced, fixed_state
@@ -25,17 +26,14 @@ def repaired_raw_tier(tier: DataFrame, keys: dict[str, Column] | None = None) ->
 def rewrite_raw_tier(spark: SparkSession, store: str, keys: dict[str, Column] | None = None) -> DataFrame:
     """Repair the newest version of a stored tier; returns how many rows were corrected, deleted and kept.
 
-    Versions are folders ``<store>/version=<n>``. The repaired tier is written as the next one.
-    Spark shows its files only when all are there, so a failed run leaves the old version the newest.
+    The repaired tier becomes the next version, so a failed run leaves the old tier whole.
     """
-    versions = spark.read.option("basePath", store).parquet(f"{store}/version=*")
-    newest = versions.agg(F.max("version")).first()[0]
+    newest = newest_version(spark, store)
     tier = spark.read.parquet(f"{store}/version={newest}")
     for name, kind in LOAD_COLUMNS.items():
         if name not in tier.columns:
             tier = tier.withColumn(name, F.lit(None).cast(kind))
-    repaired_raw_tier(tier, keys).write.mode("overwrite").parquet(f"{store}/version={newest + 1}")
-    kept = spark.read.parquet(f"{store}/version={newest + 1}").agg(F.count(F.lit(1)).alias("kept"))
+    kept = spark.read.parquet(write_version(repaired_raw_tier(tier, keys), store)).agg(F.count(F.lit(1)).alias("kept"))
     changed = ~F.col("state").eqNullSafe(fixed_state(F.col("state")))
     return tier.agg(F.count_if(changed).alias("corrected"), F.count(F.lit(1)).alias("rows")).crossJoin(kept) \
         .select("corrected", (F.col("rows") - F.col("kept")).alias("deleted"), "kept")
