@@ -45,7 +45,7 @@ CHUNK_IDS = 1 << 20
 WORDS_AT_ONCE = 256
 #: Words of these letters, with or without a full stop or comma, make up most texts.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-#: A worker forgets the words it has encoded when it knows this many.
+#: A task forgets the words it has encoded when it knows this many.
 MAX_KNOWN_WORDS = 400_000
 
 
@@ -53,7 +53,7 @@ class WordEncoder:
     """Ids of distinct words under a vocabulary that drops case and the white space between words.
 
     White space separates pre-tokens in such a vocabulary, so a text's ids are those of its
-    words one after the other, and a word that occurs often is encoded once. Words of letters
+    words one after the other, and a word that occurs often is encoded once per task. Words of letters
     only need no normalising and are one pre-token; they pass a tokenizer without these steps.
     """
 
@@ -127,11 +127,11 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of this worker process; it keeps what it has learnt from task to task."""
+    """The tokenizers of this worker process; loading them takes longer than many a task."""
     return WordEncoder(vocabulary)
 
 
-def document_ids(encoder: WordEncoder, texts: pa.Array, end_id: int, at_once: int = 2500) -> Iterator[np.ndarray]:
+def document_ids(encoder: WordEncoder, texts: pa.Array, end_id: int, at_once: int = 1500) -> Iterator[np.ndarray]:
     """The ids of each text, with the end id; a few texts at a time bound the memory."""
     for first in range(0, len(texts), at_once):
         words = split_words(texts.slice(first, at_once))
@@ -194,6 +194,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                     chunk, first, size, held, keys = chunk + 1, first + size, 0, [], []
         if held:
             yield packed()
+        encoder.forget()
 
     schema = T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("chunk", T.IntegerType()),

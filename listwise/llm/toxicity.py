@@ -43,9 +43,11 @@ STRETCH = 6
 DECAY = 0.6
 TABLE_BITS = 20
 MAX_TEXTS = 20_000
-MAX_WORDS = 40_000
+MAX_WORDS = 30_000
 LANDMARKS = 400
 FOLDS = 5
+#: Texts that a worker looks at together; this bounds its memory.
+AT_ONCE = 1000
 #: A text is judged by how far its words score above these levels.
 LEVELS = (0.1, 0.3)
 PATTERNS = [(0, *middle) for middle in combinations(range(1, STRETCH), LENGTH - 1)]
@@ -131,7 +133,10 @@ class Model(NamedTuple):
     features: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-(text_features(texts, self.table) @ self.features[:-1] + self.features[-1])))
+        """Scores from 0 to 1."""
+        parts = [text_features(texts.slice(i, AT_ONCE), self.table) for i in range(0, len(texts), AT_ONCE)]
+        features = np.concatenate(parts) if parts else np.zeros((0, len(self.features) - 1))
+        return 1 / (1 + np.exp(-(features @ self.features[:-1] + self.features[-1])))
 
 
 def fit_direction(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int) -> np.ndarray:
@@ -198,7 +203,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_wo
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, AT_ONCE) for whole in batches for i in range(0, len(whole), AT_ONCE)):
             text, word, vocabulary = plain_words(batch.column(0))
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             pairs = np.unique(text * (len(vocabulary) + 1) + word)
@@ -221,8 +226,10 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_wo
 
     def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = text_features(batch.column(0), shared.value)
-            yield pa.record_batch([pa.array(list(features), pa.list_(pa.float64())), batch.column(1)], ["features", "toxic"])
+            for i in range(0, len(batch), AT_ONCE):
+                part = batch.slice(i, AT_ONCE)
+                features = text_features(part.column(0), shared.value)
+                yield pa.record_batch([pa.array(list(features), pa.list_(pa.float64())), part.column(1)], ["features", "toxic"])
 
     found = rows.mapInArrow(feature_rows, "features array<double>, toxic int").collect()
     return Model(table, fit_logistic(np.array([r["features"] for r in found]), np.array([r["toxic"] for r in found], float)))
@@ -253,10 +260,9 @@ def drop_toxic(docs: DataFrame, model: Model | None, limit: float = 0.5) -> Data
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-        return pd.Series(shared.value.scores(pa.array(texts, pa.string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
 
     return docs.where(score("text") < limit)
 
