@@ -56,3 +56,12 @@ def test_ingest_second_run_adds_nothing(spark, sf001):
     from listwise.plans.tiers import raw_tier
     batch = raw_tier(feed, states)
     assert {r[0] for r in second.select("raw_id").collect()} == {r[0] for r in batch.select("raw_id").collect()}
+
+
+def test_tables_of_many_files_stream_like_one_file(spark, sf001, tmp_path):
+    for table, files in (("feed_listings", 5), ("state_lookup", 1)):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(files).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(feeds.daily_load_trend(spark, str(tmp_path))) == rows(feeds.daily_load_trend(spark, sf001))
+    ids = lambda folder: rows(feeds.ingest_feed_to_raw(spark, folder).select("raw_id"))
+    assert ids(str(tmp_path)) == ids(sf001)
