@@ -2,12 +2,12 @@
 
 1. Runs of ``SEED_WORDS`` words (seeds) of the items are looked up in all documents. A bitmap of
    fixed size (``BITMAP_BITS``) keeps other runs out of the shuffle.
-2. From every ``SEED_STRIDE`` neighbouring seeds of an item, the one that is rarest in the corpus
-   stays. So phrases that are common everywhere join nothing, yet every stretch of an item
-   keeps a seed, however often the item itself was copied.
-3. The seeds join documents to items. Around each hit, a Smith-Waterman alignment scores how
-   much of the item is there: matching words add 2, changed, missing and added words take 1
-   off. The score is divided by that of a full copy; ``MIN_SCORE`` and above is a leak.
+2. Every seed that a document shares with an item joins the two. So an edited copy is found by
+   the seeds that the edit left whole, whatever copies other documents hold.
+3. Around each hit, a Smith-Waterman alignment scores how much of the item is there: matching
+   words add 2, changed, missing and added words take 1 off. The score is divided by that of a
+   full copy; ``MIN_SCORE`` and above is a leak. Where too few of the item's words lie around a
+   hit for that score, as with phrases that are common everywhere, nothing is aligned.
 
 Words compare in lower case, without punctuation around them; tokens of punctuation are skipped.
 
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,6 @@ from ..sources.tables import read_table
 from .words import split_words
 
 SEED_WORDS = 3
-SEED_STRIDE = 3
 BITMAP_BITS = 1 << 25
 MIN_SCORE = 0.45
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -86,6 +85,20 @@ def stretches(starts: list[int], length: int, n_words: int) -> list[tuple[int, i
     return out
 
 
+def best_alignment(item: np.ndarray, words: np.ndarray, starts: list[int], min_score: float) -> tuple[float, int]:
+    """Best score of ``item`` near ``starts``, as a share of a full copy's, and where that part ends.
+
+    The share of the item's words that a part holds is the most it can score; parts where this is
+    under ``min_score`` are passed over.
+    """
+    best = (0.0, 0)
+    for a, b in stretches(starts, len(item), len(words)):
+        if np.isin(item, words[a:b]).mean() >= min_score:
+            score, end = alignment(item, words[a:b])
+            best = max(best, (score / (2 * len(item)), a + end))
+    return best
+
+
 def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """(doc_id, item_id, score, end_word) for each document and item that it holds."""
     spark, docs = docs.sparkSession, docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -125,33 +138,33 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
             yield pa.record_batch([pa.array(runs[hit].view(np.int64)), batch.column(0).take(pa.array(text[hit])), pa.array(at[hit])],
                                   ["seed", "doc_id", "doc_at"])
 
-    hits = materialize(docs.mapInArrow(found, T.StructType([
-        T.StructField("seed", T.LongType()), T.StructField("doc_id", id_type), T.StructField("doc_at", T.LongType())])))
-    counts = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    rarest = Window.partitionBy("item_id", F.expr(f"item_at div {SEED_STRIDE}")).orderBy("n", "item_at")
-    rare = seeds.join(counts, "seed").withColumn("rank", F.row_number().over(rarest)).where("rank = 1") \
-        .select("seed", "item_id", "item_at")
-    pairs = hits.join(rare, "seed").groupBy("doc_id", "item_id") \
+    hits = docs.mapInArrow(found, T.StructType([
+        T.StructField("seed", T.LongType()), T.StructField("doc_id", id_type), T.StructField("doc_at", T.LongType())]))
+    # One row for each document, so that its text is read once for all items.
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "item_id") \
         .agg(F.collect_set(F.col("doc_at") - F.col("item_at")).alias("starts")) \
-        .join(words, "item_id").select(F.col("doc_id").alias("pair_id"), "item_id", "starts", "words")
+        .join(words, "item_id").groupBy(F.col("doc_id").alias("pair_id")) \
+        .agg(F.collect_list(F.struct("item_id", "starts", "words")).alias("items"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(1))
             rows = []
-            for i, (starts, item) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
-                text, item = hashes[bounds[i]:bounds[i + 1]], np.array(item, np.int64).view(np.uint64)
-                score, end = max((s, a + e) for a, b in stretches(starts, len(item), len(text))
-                                 for s, e in [alignment(item, text[a:b])])
-                rows.append((score / (2 * len(item)), end))
-            score = pa.array([r[0] for r in rows], pa.float64())
-            yield pa.record_batch([batch.column(0), batch.column(2), score, pa.array([r[1] for r in rows], pa.int64())],
-                                  ["doc_id", "item_id", "score", "end_word"]).filter(pc.greater_equal(score, min_score))
+            for i, (doc_id, found_items) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
+                text = hashes[bounds[i]:bounds[i + 1]]
+                for item in found_items:
+                    sought = np.array(item["words"], np.int64).view(np.uint64)
+                    score, end = best_alignment(sought, text, item["starts"], min_score)
+                    if score >= min_score:
+                        rows.append((doc_id, item["item_id"], score, end))
+            kinds = [batch.column(0).type, batch.column(2).type.value_type.field("item_id").type, pa.float64(), pa.int64()]
+            yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                  ["doc_id", "item_id", "score", "end_word"])
 
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("item_id", item_type),
                            T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
     return docs.join(pairs, docs["doc_id"] == pairs["pair_id"]) \
-        .select("doc_id", "text", "item_id", "starts", "words").mapInArrow(scored, schema) \
+        .select("doc_id", "text", "items").mapInArrow(scored, schema) \
         .groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best")) \
         .select("doc_id", "item_id", "best.score", "best.end_word")
 
