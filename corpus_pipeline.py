@@ -14,6 +14,7 @@ from listwise.llm.mixing import training_order
 from listwise.llm.simhash import drop_near_duplicates
 from listwise.llm.token_files import encode_documents
 from listwise.llm.toxicity import drop_toxic, train
+from listwise.operators.ordering import stored_positions
 from listwise.session import run_folder
 from listwise.sources.tables import read_table
 
@@ -39,8 +40,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the documents, and the index of each document in them."""
-    return encode_documents(docs)
+    """Token files of the documents, and the index of each document in them.
+
+    ``position`` keeps the order in which the mix stored the documents for training.
+    """
+    return encode_documents(stored_positions(docs, ["doc_id", "text"]), position="position")
 
 
 STAGES = [

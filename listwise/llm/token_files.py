@@ -5,6 +5,7 @@ is a Parquet dataset with one row per chunk of whole documents:
 
 * ``part`` and ``chunk`` order the chunks; ``first_id`` counts the ids of the part before it;
 * ``doc_ids`` and ``n_tokens`` index the documents of the chunk;
+* ``positions`` says when each of them is trained on, if the writer was told;
 * ``planes`` holds the ids: blocks of ``BLOCK_IDS`` ids are transposed into byte planes (all low
   bytes, then all second bytes, ...) and each plane is compressed with zstandard. High bytes
   repeat far more than low ones, so planes compress better than ids. Planes that are zero in a
@@ -14,7 +15,7 @@ Spark commits the rows of a task as one unit, so a lost executor leaves no broke
 the dataset can lie in any store that Spark writes to.
 
 Edge cases: a null or blank text has only the end id. Repeated doc_ids follow each other, ordered
-by a hash of their texts; null doc_ids come first. An empty table gives an empty dataset. Other
+by a hash of their texts and by position; null doc_ids come first. An empty table gives an empty dataset. Other
 columns of the input are ignored.
 """
 
@@ -163,35 +164,39 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID,
+                      position: str | None = None) -> None:
     """Encode ``docs`` in doc_id order and write the dataset to the new folder ``path``.
 
     ``vocabulary`` is the JSON text of a tokenizer that drops white space and marks word ends.
+    ``position`` names a column of whole numbers, each document's place in the order of training.
     """
     id_type = docs.schema["doc_id"].dataType
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["part", "chunk", "first_id", "n_ids", "doc_ids", "n_tokens", "planes"]
+    names = ["part", "chunk", "first_id", "n_ids", "doc_ids", "n_tokens", "planes"] + ["positions"] * bool(position)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
-        chunk, first, held, keys = 0, 0, [], []
+        chunk, first, held, keys, places = 0, 0, [], [], []
 
         def packed() -> pa.RecordBatch:
             ids = np.concatenate(held)
-            values = [part, chunk, first, len(ids), keys, [len(x) for x in held], to_planes(ids)]
+            values = [part, chunk, first, len(ids), keys, [len(x) for x in held], to_planes(ids), places[:len(keys)]]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(key_type), pa.list_(pa.int32()),
-                     pa.list_(pa.binary())]
-            return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)], names)
+                     pa.list_(pa.binary()), pa.list_(pa.int64())]
+            return pa.record_batch([pa.array([v], k) for v, k, _ in zip(values, kinds, names)], names)
 
         for batch in batches:
             key_type, size = batch.column(0).type, sum(map(len, held))
+            if position:
+                places += batch.column(2).to_pylist()
             for key, ids in zip(batch.column(0).to_pylist(), document_ids(encoder, batch.column(1), end_id)):
                 held.append(ids)
                 keys.append(key)
                 size += len(ids)
                 if size >= CHUNK_IDS:
                     yield packed()
-                    chunk, first, size, held, keys = chunk + 1, first + size, 0, [], []
+                    chunk, first, size, held, places, keys = chunk + 1, first + size, 0, [], places[len(keys):], []
         if held:
             yield packed()
         encoder.forget()
@@ -200,18 +205,22 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         T.StructField("part", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
         T.StructField("first_id", T.LongType()), T.StructField("n_ids", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("n_tokens", T.ArrayType(T.IntegerType())),
-        T.StructField("planes", T.ArrayType(T.BinaryType()))])
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order) \
+        T.StructField("planes", T.ArrayType(T.BinaryType())),
+        *[T.StructField("positions", T.ArrayType(T.LongType()))] * bool(position)])
+    place = [F.col(position).cast("long").alias("position")] if position else []
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text"), *["position"] * bool(position)]
+    docs.select("doc_id", "text", *place).repartitionByRange(*order).sortWithinPartitions(*order) \
         .mapInArrow(chunks, schema).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids of every document.
 
-    ``ids`` is the document's ids as little-endian unsigned 32-bit integers.
+    ``ids`` is the document's ids as little-endian unsigned 32-bit integers. Files written with
+    positions have a column ``position`` too; sorted by it, the documents are in the order of training.
     """
     chunks = spark.read.parquet(path)
+    placed = "positions" in chunks.columns
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     # One row for each part that the writer made.
     ends = parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS part_start")
@@ -226,28 +235,32 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch([
                     pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type),
                     pa.array(row["start"] + stops - sizes), pa.array(sizes),
-                    pa.array([data[4 * (b - n):4 * b] for b, n in zip(stops, sizes)], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                    pa.array([data[4 * (b - n):4 * b] for b, n in zip(stops, sizes)], pa.binary()),
+                    *[pa.array(row["positions"], pa.int64()) for _ in range(placed)]],
+                    ["doc_id", "start", "n_tokens", "ids"] + ["position"] * placed)
 
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("start", T.LongType()),
-                           T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+                           T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
+                           *[T.StructField("position", T.LongType())] * placed])
     return chunks.join(F.broadcast(ends), "part") \
-        .select((F.col("part_start") + F.col("first_id")).alias("start"), "n_ids", "doc_ids", "n_tokens", "planes") \
+        .select((F.col("part_start") + F.col("first_id")).alias("start"), "n_ids", "doc_ids", "n_tokens", "planes",
+                *["positions"] * placed) \
         .mapInArrow(documents, schema)
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, position: str | None = None) -> DataFrame:
     """Write ``docs`` to a new dataset in the shared work folder and read it back.
 
     ``tokenizer_dir`` holds the vocabulary files; by default the folder in TOKENIZER_DIR.
+    ``position`` names the column with each document's place in the order of training, if there is one.
     """
     spark = docs.sparkSession
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
     path = run_folder(spark, "token-files") + "/ids"
-    write_token_files(docs, path, vocabulary)
+    write_token_files(docs, path, vocabulary, position=position)
     return read_token_files(spark, path) \
-        .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+        .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), *["position"] * bool(position))
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,3 +65,16 @@ def offset_page(df: DataFrame, order: list[Column], page: int, limit: int) -> Da
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows of an order (TakeOrdered: per-task heaps, no full sort)."""
     return df.orderBy(*order).limit(k)
+
+
+def stored_positions(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of rows read from Parquet files, and each row's ``position`` (0, 1, ...) in the files.
+
+    A sorted write numbers its files in the order of the sort, so the position keeps that order.
+    """
+    place = rows.metadataColumn("_metadata")
+    placed = rows.select(*columns, place["file_name"].alias("_file"), place["row_index"].alias("_row"))
+    sizes = placed.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+    # One row for each file. From 100,000 files on, their numbers have more digits.
+    before = sizes.selectExpr("_file", "sum(_rows) OVER (ORDER BY length(_file), _file) - _rows AS _before")
+    return placed.join(F.broadcast(before), "_file").select(*columns, (F.col("_before") + F.col("_row")).alias("position"))
