@@ -12,8 +12,8 @@
 Words compare in lower case, without punctuation around them; tokens of punctuation are skipped.
 
 Edge cases: null and empty texts hold nothing. Items with fewer words than a seed are never
-found. Repeated items are reported under each item_id; repeated rows of a document once. Rows
-with a null doc_id are not reported, as nothing names them. Empty tables give an empty result.
+found. Rows are told apart by id and text, so null and shared ids are searched and reported like
+any other; repeated rows are reported once. Empty tables give an empty result.
 Other columns of the inputs are ignored.
 """
 
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from ..operators.writes import materialize
 from ..sources.tables import read_table
+from .simhash import row_key
 from .words import split_words
 
 SEED_WORDS = 3
@@ -99,27 +100,27 @@ def best_alignment(item: np.ndarray, words: np.ndarray, starts: list[int], min_s
     return best
 
 
-def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """(doc_id, item_id, score, end_word) for each document and item that it holds."""
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+def contaminated_rows(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """(row_key, item_key, doc_id, item_id, score, end_word) for each document and item that it holds."""
+    spark, docs = docs.sparkSession, docs.select(row_key(), "text", "doc_id")
     id_type, item_type = docs.schema["doc_id"].dataType, items.schema["item_id"].dataType
 
     def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(1))
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))],
-                                  ["item_id", "words"])
+                                  ["item_key", "words"])
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, text, at = seeds_of(*word_hashes(batch.column(1)))
             yield pa.record_batch([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at)],
-                                  ["seed", "item_id", "item_at"])
+                                  ["seed", "item_key", "item_at"])
 
-    items = items.select("item_id", "text")
-    words = items.mapInArrow(item_rows, T.StructType([T.StructField("item_id", item_type), T.StructField("words", T.ArrayType(T.LongType()))]))
-    seeds = materialize(items.mapInArrow(item_seeds, T.StructType([
-        T.StructField("seed", T.LongType()), T.StructField("item_id", item_type), T.StructField("item_at", T.LongType())])))
+    items = items.select(F.xxhash64("item_id", "text").alias("item_key"), "text", "item_id").dropDuplicates(["item_key"])
+    texts = items.select("item_key", "text")
+    words = texts.mapInArrow(item_rows, "item_key long, words array<long>").join(items.select("item_key", "item_id"), "item_key")
+    seeds = materialize(texts.mapInArrow(item_seeds, "seed long, item_key long, item_at long"))
 
     # One row for each of the bitmap's 4096 pages that has a bit set, whatever the number of items.
     pages = seeds.select(F.pmod("seed", F.lit(BITMAP_BITS)).alias("bit")).distinct() \
@@ -136,44 +137,47 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
             bits = runs & np.uint64(BITMAP_BITS - 1)
             hit = (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
             yield pa.record_batch([pa.array(runs[hit].view(np.int64)), batch.column(0).take(pa.array(text[hit])), pa.array(at[hit])],
-                                  ["seed", "doc_id", "doc_at"])
+                                  ["seed", "found_key", "doc_at"])
 
-    hits = docs.mapInArrow(found, T.StructType([
-        T.StructField("seed", T.LongType()), T.StructField("doc_id", id_type), T.StructField("doc_at", T.LongType())]))
+    hits = docs.select("row_key", "text").mapInArrow(found, "seed long, found_key long, doc_at long")
     # One row for each document, so that its text is read once for all items.
-    pairs = hits.join(seeds, "seed").groupBy("doc_id", "item_id") \
+    pairs = hits.join(seeds, "seed").groupBy("found_key", "item_key") \
         .agg(F.collect_set(F.col("doc_at") - F.col("item_at")).alias("starts")) \
-        .join(words, "item_id").groupBy(F.col("doc_id").alias("pair_id")) \
-        .agg(F.collect_list(F.struct("item_id", "starts", "words")).alias("items"))
+        .join(words, "item_key").groupBy("found_key") \
+        .agg(F.collect_list(F.struct("item_key", "item_id", "starts", "words")).alias("items"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(1))
             rows = []
-            for i, (doc_id, found_items) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
+            for i, (key, doc_id, found_items) in enumerate(zip(*(batch.column(k).to_pylist() for k in (0, 2, 3)))):
                 text = hashes[bounds[i]:bounds[i + 1]]
                 for item in found_items:
                     sought = np.array(item["words"], np.int64).view(np.uint64)
                     score, end = best_alignment(sought, text, item["starts"], min_score)
                     if score >= min_score:
-                        rows.append((doc_id, item["item_id"], score, end))
-            kinds = [batch.column(0).type, batch.column(2).type.value_type.field("item_id").type, pa.float64(), pa.int64()]
+                        rows.append((key, item["item_key"], doc_id, item["item_id"], score, end))
+            kinds = [pa.int64(), pa.int64(), batch.column(2).type, batch.column(3).type.value_type.field("item_id").type,
+                     pa.float64(), pa.int64()]
             yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                                  ["doc_id", "item_id", "score", "end_word"])
+                                  ["row_key", "item_key", "doc_id", "item_id", "score", "end_word"])
 
-    schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("item_id", item_type),
+    schema = T.StructType([T.StructField("row_key", T.LongType()), T.StructField("item_key", T.LongType()),
+                           T.StructField("doc_id", id_type), T.StructField("item_id", item_type),
                            T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
-    return docs.join(pairs, docs["doc_id"] == pairs["pair_id"]) \
-        .select("doc_id", "text", "items").mapInArrow(scored, schema) \
-        .groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best")) \
-        .select("doc_id", "item_id", "best.score", "best.end_word")
+    return docs.join(pairs, docs["row_key"] == pairs["found_key"]) \
+        .select("row_key", "text", "doc_id", "items").mapInArrow(scored, schema).dropDuplicates(["row_key", "item_key"])
+
+
+def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """(doc_id, item_id, score, end_word) for each document and item that it holds."""
+    return contaminated_rows(docs, items, min_score).select("doc_id", "item_id", "score", "end_word")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = contaminated(docs, items, min_score).select(F.col("doc_id").alias("leak_id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), "doc_id")
-    return packed.join(leaks, packed["doc_id"] == leaks["leak_id"], "left_anti").select("doc.*")
+    leaks = contaminated_rows(docs, items, min_score).select("row_key").distinct()
+    return docs.select(F.struct("*").alias("doc"), row_key()).join(leaks, "row_key", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
