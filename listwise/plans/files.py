@@ -196,22 +196,20 @@ def file_load_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Upper bounds (seconds) of the per-file duration histogram; counts are cumulative.
-# Files arrive over several hours.
-DURATION_BOUNDS = tuple(3600 * hours for hours in (0.25, 1.0, 3.0, 5.0, 6.0, 6.5, 7.0, 12.0))
+# From a quarter of an hour to a year, as late rows count too.
+DURATION_BOUNDS = tuple(3600 * hours for hours in (0.25, 1.0, 3.0, 6.0, 12.0, 24.0, 72.0, 168.0, 720.0, 2160.0, 8760.0))
 
 
 def run_metrics(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """Run counters and a cumulative histogram of per-file load durations.
 
-    A file's duration is the span between its first and last row arrival within a day of its
-    upload; later rows are stragglers of other runs. Output rows are
+    A file's duration is the span between the first and last arrival of all its rows. Output rows are
     (metric, le, value): counters files_loaded, rows_loaded, dead_letters (le NULL), then
     file_duration_seconds per bound, '+Inf' bound last.
     """
-    in_time = F.when(F.col("loaded_at") <= F.col("uploaded_at") + F.expr("INTERVAL 1 DAY"), F.col("loaded_at"))
     per_file = feed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.unix_micros(F.max(in_time)) - F.unix_micros(F.min(in_time))).alias("_us"))
+        (F.unix_micros(F.max("loaded_at")) - F.unix_micros(F.min("loaded_at"))).alias("_us"))
     per_file = per_file.withColumn("sec", F.col("_us") / F.lit(1_000_000.0))
     aggs = [F.count(F.lit(1)).alias("files_loaded"), F.sum("rows").alias("rows_loaded")]
     aggs += [F.count_if(F.col("sec") <= b).alias(f"le_{i}") for i, b in enumerate(DURATION_BOUNDS)]

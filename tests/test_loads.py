@@ -4,7 +4,7 @@ import json
 import re
 
 import reference_rules as R
-from listwise.plans import master_load, products
+from listwise.plans import files, master_load, products
 
 
 def dec(v):
@@ -70,3 +70,13 @@ def test_product_load(spark, sf001):
     got = [(r["file_name"], r["line_no"], r["asin"], r["rating"], r["number_of_ratings"])
            for r in products.product_csv_load(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_late_rows_count_for_the_load_duration(spark):
+    """One file loads for 30 hours, the rows of another all come two days after its upload."""
+    feed = spark.sql("""SELECT file_id, TIMESTAMP'2024-01-01 00:00:00' AS uploaded_at,
+        TIMESTAMP'2024-01-01 00:00:00' + make_dt_interval(0, hours) AS loaded_at
+        FROM VALUES ('long', 0), ('long', 30), ('late', 48), ('late', 50) AS t(file_id, hours)""")
+    rows = files.run_metrics(feed, spark.sql("SELECT 'ERROR' AS status")).where("le IS NOT NULL AND le != '+Inf'").collect()
+    counts = {float(r["le"]) / 3600: r["value"] for r in rows}
+    assert (counts[1], counts[3], counts[24], counts[72]) == (0, 1, 1, 2)
