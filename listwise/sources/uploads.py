@@ -241,10 +241,10 @@ def uploaded_table(records: DataFrame, table: str, columns: list[str]) -> DataFr
 # ---- scraped listings ------------------------------------------------------------------------
 
 def ingest_listing_files(files: DataFrame, store: str) -> DataFrame:
-    """Append the rows of listing files uploaded after the last stored ones; returns all stored rows.
+    """Append the rows of listing files whose upload_id is not stored yet; returns all stored rows.
 
     City and category that a row lacks come from its folder and file names. The latest upload
-    time in the store is the watermark. Spark adds a batch whole or not at all, so a run that
+    time in the store is a watermark for reports; it does not choose files. Spark adds a batch whole or not at all, so a run that
     stopped halfway can be repeated.
     """
     spark = files.sparkSession
@@ -263,8 +263,7 @@ def ingest_listing_files(files: DataFrame, store: str) -> DataFrame:
     schema = "upload_id long, uploaded_at timestamp, record_no long, file_city string, file_category string, " \
         + ", ".join(f"{c} string" for c in columns)
     stored = lambda: spark.read.schema(schema).option("recursiveFileLookup", True).parquet(store)
-    since = stored().agg(F.max("uploaded_at")).first()[0]
-    new = files if since is None else files.where(F.col("uploaded_at") > F.lit(since))
+    new = files.join(stored().select("upload_id").distinct(), "upload_id", "left_anti")
     rows = new.select("upload_id", "uploaded_at", "folder_path", "file_name", "content").mapInPandas(parsed, schema)
     for own, other in (("city", "file_city"), ("category", "file_category")):
         rows = rows.withColumn(own, F.when(py_strip(F.coalesce(own, F.lit(""))) == "", F.col(other)).otherwise(F.col(own)))
