@@ -38,7 +38,7 @@ from tokenizers import Tokenizer
 
 from ..session import run_folder
 from ..sources.tables import read_table
-from .words import split_words
+from .words import split_words, spread
 
 END_ID = 1
 BLOCK_IDS = 1 << 16
@@ -120,12 +120,6 @@ class WordEncoder:
         return out, bounds
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start, as many as its size."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
-
-
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The tokenizers of this worker process; loading them takes longer than many a task."""
