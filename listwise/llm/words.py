@@ -48,3 +48,44 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int
         stop = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield first, stop - first
         first = stop
+
+
+class WordGroup(NamedTuple):
+    """The texts of a batch that share their keys: text i has the next sizes[i] codes."""
+
+    keys: list
+    codes: np.ndarray
+    sizes: np.ndarray
+    vocabulary: pa.Array
+
+
+def word_groups(texts: pa.Array, keys: list[pa.Array]) -> Iterator[WordGroup]:
+    """Words of the texts by key, each group with its own vocabulary in the order of bytes."""
+    words = split_words(texts)
+    order = pc.array_sort_indices(words.vocabulary).to_numpy(zero_copy_only=False)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    codes, vocabulary = rank[words.codes], words.vocabulary.take(pa.array(order))
+    group = np.zeros(len(texts), np.int64)
+    for key in keys:
+        encoded = key.dictionary_encode()
+        group = group * (len(encoded.dictionary) + 1) + encoded.indices.to_numpy(zero_copy_only=False)
+    _, first, member = np.unique(group, return_index=True, return_inverse=True)
+    by_group, ends = np.argsort(member, kind="stable"), np.cumsum(np.bincount(member))
+    number = np.zeros(len(order), np.int64)
+    for at, start, stop in zip(first.tolist(), [0, *ends[:-1]], ends):
+        chosen = by_group[start:stop]
+        sizes = words.bounds[chosen + 1] - words.bounds[chosen]
+        own = codes[spread(words.bounds[chosen], sizes)]
+        used = np.flatnonzero(np.bincount(own, minlength=len(order)))
+        number[used] = np.arange(len(used))
+        yield WordGroup([key[at].as_py() for key in keys], number[own], sizes, vocabulary.take(pa.array(used)))
+
+
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with each byte replaced by its entry in ``table``, which leaves non-ASCII bytes alone."""
+    texts = texts if texts.type == pa.string() else texts.cast(pa.string())
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(table) if data is not None else b"")
+    return pa.StringArray.from_buffers(len(texts), offsets, data, None, 0, texts.offset)
