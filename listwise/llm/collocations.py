@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources.tables import read_table
 from .frequent import frequent_bits, is_frequent
-from .words import slices, translated, word_groups
+from .words import packed, slices, translated, unpacked, word_groups
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -49,7 +49,7 @@ def write_word_blocks(docs: DataFrame, path: str) -> None:
     """Store the texts as numbers of words: one row for many texts of one lang, -1 ends a piece."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, size in slices(batch.column(1), 16 << 20):
+            for first, size in slices(batch.column(1)):
                 part = batch.slice(first, size)
                 texts = pc.replace_substring(translated(part.column(1), PIECE_BYTES), ".", " . ")
                 for group in word_groups(texts, [part.column(0)]):
@@ -60,11 +60,11 @@ def write_word_blocks(docs: DataFrame, path: str) -> None:
                         n_words -= int((codes == end).sum())
                         codes[codes == end] = -1
                     yield pa.record_batch([pa.array(group.keys, pa.string()), pa.array([n_words]),
-                                           pa.ListArray.from_arrays([0, len(group.vocabulary)], group.vocabulary),
+                                           pa.array([packed(group.vocabulary)]),
                                            pa.array([codes.astype(np.int32).tobytes()], pa.binary())],
                                           ["lang", "n_words", "words", "codes"])
 
-    docs.mapInArrow(blocks, "lang string, n_words long, words array<string>, codes binary").write.parquet(path)
+    docs.mapInArrow(blocks, "lang string, n_words long, words string, codes binary").write.parquet(path)
 
 
 def word_hashes(lang: str, words: list[str]) -> np.ndarray:
@@ -84,7 +84,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Arra
     """lang, words, their hashes and the codes of every block."""
     for batch in batches:
         for i in range(len(batch)):
-            lang, words = batch["lang"][i].as_py(), batch["words"][i].values
+            lang, words = batch["lang"][i].as_py(), unpacked(batch["words"][i])
             yield lang, words, word_hashes(lang, words.to_pylist()), np.frombuffer(batch["codes"][i].as_py(), np.int32)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources.tables import read_table
 from .frequent import frequent_bits, is_frequent
-from .words import slices, translated, word_groups
+from .words import packed, slices, translated, unpacked, word_groups
 
 MIN_DOCUMENTS = 3
 PREFIX_BYTES = (2, 4, 8)
@@ -39,30 +39,25 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122
 
 
 def write_term_blocks(docs: DataFrame, path: str) -> None:
-    """Store which terms stand in which texts: one row for many texts of one lang and source.
+    """Store which terms stand in which texts: one row for many texts of one lang.
 
-    ``terms`` are in the order of bytes and ``counts`` says how often each occurs. ``held`` has the terms of
-    each text by number, ascending, with -1 after each text.
+    ``terms`` are in the order of bytes. ``held`` has the terms of each text by number, ascending, ``times``
+    how often it has each, and ``sizes`` how many terms are a text's own. ``sources`` names the texts' sources.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, size in slices(batch.column(2), 16 << 20):
+            for first, size in slices(batch.column(2)):
                 part = batch.slice(first, size)
-                rows = []
-                for group in word_groups(translated(part.column(2), TERM_BYTES), part.columns[:2]):
-                    n, text = len(group.vocabulary) + 1, np.repeat(np.arange(len(group.sizes)), group.sizes)
-                    held = np.unique(np.concatenate([text * n + group.codes, np.arange(len(group.sizes)) * n + n - 1])) % n
-                    held[held == n - 1] = -1
-                    counts = np.bincount(group.codes, minlength=n - 1)
-                    rows.append((*group.keys, group.vocabulary, counts.astype(np.int64), held.astype(np.int32).tobytes()))
-                lang, source, terms, counts, held = zip(*rows)
-                offsets = pa.array(np.concatenate([[0], np.cumsum([len(t) for t in terms])]), pa.int32())
-                yield pa.record_batch([pa.array(lang, pa.string()), pa.array(source, pa.string()),
-                                       pa.ListArray.from_arrays(offsets, pa.concat_arrays(terms)),
-                                       pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(counts))), pa.array(held, pa.binary())],
-                                      ["lang", "source", "terms", "counts", "held"])
-
-    docs.mapInArrow(blocks, "lang string, source string, terms array<string>, counts array<long>, held binary").write.parquet(path)
+                for group in word_groups(translated(part.column(2), TERM_BYTES), [part.column(0)]):
+                    n, text = max(1, len(group.vocabulary)), np.repeat(np.arange(len(group.sizes)), group.sizes)
+                    pairs, times = np.unique(text * n + group.codes, return_counts=True)
+                    sizes = np.bincount(pairs // n, minlength=len(group.sizes))
+                    yield pa.record_batch([pa.array(group.keys, pa.string()), pa.array([part.column(1).take(pa.array(group.texts)).to_pylist()]),
+                                           pa.array([packed(group.vocabulary)]),
+                                           *(pa.array([x.astype(np.int32).tobytes()]) for x in (pairs % n, times, sizes))],
+                                          ["lang", "sources", "terms", "held", "times", "sizes"])
+
+    docs.mapInArrow(blocks, "lang string, sources array<string>, terms string, held binary, times binary, sizes binary").write.parquet(path)
 
 
 def prefix_hashes(lang: str, terms: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,44 +73,44 @@ def kept_terms(blocks: DataFrame, min_documents: int = MIN_DOCUMENTS, prefix_byt
     """lang, term and its occurrences by source, for terms in at least ``min_documents`` texts of the lang."""
     context, table, shorter = blocks.sparkSession.sparkContext, None, 0
 
-    def surviving(row: dict, shared, shorter: int) -> np.ndarray:
+    def surviving(lang: str, terms: pa.Array, shared, shorter: int) -> np.ndarray:
         """Which terms of a block have a frequent prefix of the length before."""
         if shared is None:
-            return np.ones(len(row["terms"]), bool)
-        hashes, prefix = prefix_hashes(row["lang"], row["terms"], shorter)
+            return np.ones(len(terms), bool)
+        hashes, prefix = prefix_hashes(lang, terms, shorter)
         return is_frequent(shared.value, hashes)[prefix]
 
-    def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for i in range(len(batch)):
-            yield {"lang": batch["lang"][i].as_py(), "source": batch["source"][i].as_py(), "terms": batch["terms"][i].values,
-                   "counts": batch["counts"][i].values, "held": np.frombuffer(batch["held"][i].as_py(), np.int32)}
-
-    def documents_of(held: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
-        """In how many texts each group of terms occurs; groups are contiguous, so equal ones are neighbours."""
-        group = np.append(group, -1)[held]
-        return np.bincount(group[(group >= 0) & (group != np.concatenate([[-1], group[:-1]]))], minlength=n_groups)
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """lang, terms, and for each term of each text the term, its text, how often it occurs; the texts' sources."""
+        for batch in batches:
+            for i in range(len(batch)):
+                held, times, sizes = (np.frombuffer(batch[c][i].as_py(), np.int32) for c in ("held", "times", "sizes"))
+                yield batch["lang"][i].as_py(), unpacked(batch["terms"][i]), held, np.repeat(np.arange(len(sizes)), sizes), times, batch["sources"][i].values
 
     for length in prefix_bytes:
         def counted(batches: Iterator[pa.RecordBatch], shared=table, shorter=shorter, length=length) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in rows_of(batch):
-                    hashes, prefix = prefix_hashes(row["lang"], row["terms"], length)
-                    documents = documents_of(row["held"], prefix.astype(np.int64), len(hashes))
-                    alive = np.bincount(prefix[surviving(row, shared, shorter)], minlength=len(hashes)) > 0
-                    yield pa.record_batch([pa.array(hashes[alive].view(np.int64)), pa.array(documents[alive])], ["hash", "documents"])
+            for lang, terms, held, text, _, _ in rows_of(batches):
+                hashes, prefix = prefix_hashes(lang, terms, length)
+                alive = np.bincount(prefix[surviving(lang, terms, shared, shorter)], minlength=len(hashes)) > 0
+                # Terms are in order, so those of a text that share a prefix are neighbours.
+                found = prefix[held]
+                new = (np.diff(found, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
+                documents = np.bincount(found[new], minlength=len(hashes))
+                yield pa.record_batch([pa.array(hashes[alive].view(np.int64)), pa.array(documents[alive])], ["hash", "documents"])
 
         table = context.broadcast(frequent_bits(blocks.mapInArrow(counted, "hash long, documents long"), "documents", min_documents))
         shorter = length
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in rows_of(batch):
-                alive = surviving(row, table, shorter)
-                documents = documents_of(row["held"], np.arange(len(alive)), len(alive))[alive]
-                alive = pa.array(alive)
-                yield pa.record_batch([pa.repeat(row["lang"], len(documents)), pa.repeat(row["source"], len(documents)),
-                                       row["terms"].filter(alive), row["counts"].filter(alive), pa.array(documents)],
-                                      ["lang", "source", "term", "n", "documents"])
+        for lang, terms, held, text, times, sources in rows_of(batches):
+            sources = sources.dictionary_encode()
+            alive = surviving(lang, terms, table, shorter)[held]
+            keys = sources.indices.to_numpy()[text[alive]].astype(np.int64) * max(1, len(terms)) + held[alive]
+            keys, use, documents = np.unique(keys, return_inverse=True, return_counts=True)
+            n = np.bincount(use, times[alive], len(keys)).astype(np.int64)
+            yield pa.record_batch([pa.repeat(lang, len(keys)), sources.dictionary.take(pa.array(keys // max(1, len(terms)))),
+                                   terms.take(pa.array(keys % max(1, len(terms)))), pa.array(n), pa.array(documents)],
+                                  ["lang", "source", "term", "n", "documents"])
 
     return blocks.mapInArrow(complete, "lang string, source string, term string, n long, documents long") \
         .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")) \

@@ -51,9 +51,10 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int
 
 
 class WordGroup(NamedTuple):
-    """The texts of a batch that share their keys: text i has the next sizes[i] codes."""
+    """The texts of a batch that share their keys: each has the next sizes[i] codes."""
 
     keys: list
+    texts: np.ndarray
     codes: np.ndarray
     sizes: np.ndarray
     vocabulary: pa.Array
@@ -79,7 +80,17 @@ def word_groups(texts: pa.Array, keys: list[pa.Array]) -> Iterator[WordGroup]:
         own = codes[spread(words.bounds[chosen], sizes)]
         used = np.flatnonzero(np.bincount(own, minlength=len(order)))
         number[used] = np.arange(len(used))
-        yield WordGroup([key[at].as_py() for key in keys], number[own], sizes, vocabulary.take(pa.array(used)))
+        yield WordGroup([key[at].as_py() for key in keys], chosen, number[own], sizes, vocabulary.take(pa.array(used)))
+
+
+def packed(words: pa.Array) -> str:
+    """Words as one text, which Spark moves and stores faster than a list; none may hold a line feed."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+
+
+def unpacked(words: pa.StringScalar) -> pa.Array:
+    found = pc.split_pattern(pa.array([words.as_py()], pa.string()), "\n").values
+    return found if words.as_py() else found.slice(0, 0)
 
 
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
