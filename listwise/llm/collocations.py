@@ -38,7 +38,7 @@ MAX_WORDS = 4
 SUBSUMED = 80
 TOP_PHRASES = 2000
 #: Stripes are cut into parts if each word of the phrase makes up one word in this many, or more.
-HOT_SHARE = 10_000
+HOT_SHARE = 1000
 PARTS = 32
 #: A-Z in lower case, a tab as a space, and all ends of pieces as a full stop.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -49,7 +49,7 @@ def write_word_blocks(docs: DataFrame, path: str) -> None:
     """Store the texts as numbers of words: one row for many texts of one lang, -1 ends a piece."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, size in slices(batch.column(1)):
+            for first, size in slices(batch.column(1), 8 << 20):
                 part = batch.slice(first, size)
                 texts = pc.replace_substring(translated(part.column(1), PIECE_BYTES), ".", " . ")
                 for group in word_groups(texts, [part.column(0)]):
@@ -64,7 +64,8 @@ def write_word_blocks(docs: DataFrame, path: str) -> None:
                                            pa.array([codes.astype(np.int32).tobytes()], pa.binary())],
                                           ["lang", "n_words", "words", "codes"])
 
-    docs.mapInArrow(blocks, "lang string, n_words long, words string, codes binary").write.parquet(path)
+    docs.mapInArrow(blocks, "lang string, n_words long, words string, codes binary") \
+        .write.option("compression", "zstd").parquet(path)
 
 
 def word_hashes(lang: str, words: list[str]) -> np.ndarray:
@@ -91,6 +92,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Arra
 def stripes(blocks: DataFrame, length: int, frequent: dict, min_count: int) -> DataFrame:
     """lang, phrase of ``length`` words, total and its frequent next words, in parts.
 
+    Next words that a task has equally often travel as one text, which takes less room than a list.
     ``frequent`` has the broadcast bits of frequent words (1), phrases of two words (2), ... and hot words (0).
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +122,18 @@ def stripes(blocks: DataFrame, length: int, frequent: dict, min_count: int) -> D
             hot = np.append(is_frequent(frequent[0].value, hashes), False)
             is_hot = np.logical_and.reduce([hot[codes[at[first] + i]] for i in range(length)])
             part = np.where(is_hot[phrase] & (follows < n), np.append(hashes % np.uint64(PARTS), np.uint64(0)).astype(np.int64)[follows], 0)
-            order = np.lexsort((part, phrase))
+            order = np.lexsort((times, part, phrase))
             phrase, follows, times, part = (x[order] for x in (phrase, follows, times, part))
-            starts = np.flatnonzero(np.diff(phrase * PARTS + part, prepend=-1))
-            offsets = pa.array(np.append(starts, len(phrase)), pa.int32())
+            starts = np.flatnonzero((np.diff(phrase * PARTS + part, prepend=-1) != 0) | (np.diff(times, prepend=0) != 0))
+            entries = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(phrase)), pa.int32()),
+                                                              pa.concat_arrays([words, pa.array([""])]).take(pa.array(follows))), "\n")
             yield pa.record_batch([pa.repeat(lang, len(starts)), texts.take(pa.array(phrase[starts])), pa.array(part[starts], pa.int32()),
-                                   pa.ListArray.from_arrays(offsets, pa.concat_arrays([words, pa.array([""])]).take(pa.array(follows))),
-                                   pa.ListArray.from_arrays(offsets, pa.array(times))], ["lang", "phrase", "part", "next", "n"])
+                                   pa.array(times[starts]), entries], ["lang", "phrase", "part", "n", "next"])
 
     key = ["lang", "phrase", "part"]
     often = (F.col("next") != "") & (F.col("n") >= min_count)
-    return blocks.mapInArrow(counted, "lang string, phrase string, part int, next array<string>, n array<long>") \
-        .repartition(*key).select(*key, F.inline(F.arrays_zip("next", "n"))) \
+    return blocks.mapInArrow(counted, "lang string, phrase string, part int, n long, next string") \
+        .repartition(*key).select(*key, "n", F.explode(F.split("next", "\n")).alias("next")) \
         .groupBy(*key, "next").agg(F.sum("n").alias("n")) \
         .groupBy(*key).agg(F.sum("n").alias("total"), F.collect_list(F.when(often, F.struct("next", "n"))).alias("extensions"))
 
