@@ -48,6 +48,12 @@ PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "review
                  "subcategory", "city", "state", "area")
 
 
+def phase_business_key() -> dict[str, Column]:
+    """The start of name, city and address and the phone number, whatever their case and trailing spaces."""
+    part = lambda c, n: F.rtrim(F.lower(F.left(F.coalesce(F.col(c), F.lit("")), F.lit(n))))
+    return {"k_name": part("name", 100), "k_phone": F.col("phone_number"), "k_city": part("city", 50), "k_address": part("address", 100)}
+
+
 def phase_clean_rows(statuses: DataFrame) -> DataFrame:
     """Structured rows in cleaned form, the first of each business key."""
     site = F.lower(py_strip(F.col("website")))
@@ -55,9 +61,7 @@ def phase_clean_rows(statuses: DataFrame) -> DataFrame:
     rows = statuses.where("validation_status = 'STRUCTURED'").select(*PHASE_COLUMNS) \
         .withColumns({"name": py_strip(F.col("name")), "address": py_strip(F.col("address")), "phone_number": digits_only("phone_number"),
                       "website": F.when(F.col("website") != "", site)})
-    part = lambda c, n: F.rtrim(F.lower(F.left(F.coalesce(F.col(c), F.lit("")), F.lit(n))))
-    keys = {"k_name": part("name", 100), "k_phone": F.col("phone_number"), "k_city": part("city", 50), "k_address": part("address", 100)}
-    return first_per_key(rows, keys).select(*PHASE_COLUMNS)
+    return first_per_key(rows, phase_business_key()).select(*PHASE_COLUMNS)
 
 
 def phase_clean_tier(spark: SparkSession, base_dir: str) -> DataFrame:

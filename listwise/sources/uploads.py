@@ -98,6 +98,23 @@ def csv_records(text: str) -> Iterator[list[str]]:
     return (row for row in csv.reader(io.StringIO(text, newline="")) if row)
 
 
+def checked_records(content: bytes) -> tuple[list[str], list[list[str]]]:
+    """Header and records of a file in UTF-8; ValueError says why a file can't be read.
+
+    One record with more fields than the header makes the whole file unreadable.
+    """
+    try:
+        records = csv_records(content.decode("utf-8-sig"))
+    except UnicodeDecodeError as error:
+        raise ValueError(f"not valid UTF-8 at byte {error.start}") from error
+    header, rows = next(records, []), []
+    for number, record in enumerate(records, 1):
+        if len(record) > len(header):
+            raise ValueError(f"record {number} has {len(record)} fields, the header {len(header)}")
+        rows.append(record)
+    return header, rows
+
+
 def encoding_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per uploaded file its encoding, the bytes that could not be read, its length and header."""
     def triage(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,16 +167,9 @@ def item_number(text: str, whole: bool) -> float | int:
 
 def item_rows(content: bytes) -> list[tuple]:
     """Rows of one file; ValueError says why a file is refused."""
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError as error:
-        raise ValueError(f"not valid UTF-8 at byte {error.start}") from error
-    records = csv_records(text)
-    header, rows = next(records, []), []
-    at = {name: i for i, name in reversed(list(enumerate(header)))}
+    header, records = checked_records(content)
+    at, rows = {name: i for i, name in reversed(list(enumerate(header)))}, []
     for number, record in enumerate(records, 1):
-        if len(record) > len(header):
-            raise ValueError(f"record {number} has {len(record)} fields, the header {len(header)}")
         field = lambda name: record[at[name]] if at.get(name, len(record)) < len(record) else ""
         rows.append((number, *("" if (x := field(c)) in NO_VALUE else x for c in ITEM_TEXTS),
                      *(float(item_number(field(c), False)) for c in ITEM_DECIMALS),

@@ -15,7 +15,6 @@ per signature" is the first stored one.
 
 from __future__ import annotations
 
-import time
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -27,24 +26,13 @@ from ..functions.normalize import StateNames
 from ..operators.dedupe import first_per_key
 from ..plans.tiers import raw_rows
 from ..session import run_folder
-from ..sources.tables import read_states, read_table
+from ..sources.tables import read_states, table_stream
+from . import dashboard
 
 LATE_AFTER = "INTERVAL 1 DAY"
 ERROR_TEXT_LIMIT = 2000
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over one Parquet table of the warehouse, schema declared from the table.
-
-    A pattern that only the table's own name matches lets the table be one file or a folder.
-    """
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
-
-
 def _partials_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(F.to_date("loaded_at").alias("load_date"), "file_id").agg(
@@ -122,9 +110,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, states: StateNames, raw_path:
     new_rows = spark.read.parquet(out)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     inserted = new_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    registry = good.groupBy("file_id").agg(F.max("line_no").cast("int").alias("last_processed_row")) \
+    # A file with rows that can't be loaded is an error; its good rows stay.
+    registry = batch.where("file_id IS NOT NULL").groupBy("file_id") \
+        .agg(F.coalesce(F.max(F.when(F.col("raw_id").isNotNull(), F.col("line_no"))), F.lit(0)).cast("int").alias("last_processed_row"),
+             F.when(F.count("raw_id") < F.count(F.lit(1)), "ERROR").otherwise("PROCESSED").alias("status")) \
         .join(inserted, "file_id", "left") \
-        .select("file_id", F.lit("PROCESSED").alias("status"), "last_processed_row",
+        .select("file_id", "status", "last_processed_row",
                 F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
                 F.lit(now).cast("timestamp").alias("processed_at"))
     registry.write.mode("overwrite").parquet(f"{registry_path}/batch_id={batch_id}")
@@ -137,12 +128,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, states: StateNames, raw_path:
 
 
 def run_ingest(stream: DataFrame, states: StateNames, folder: str) -> None:
-    """Run the raw-tier ingest stream over the available files (restartable)."""
+    """Run the raw-tier ingest stream over the available files (restartable).
+
+    The dashboard summary in the same folder follows the raw tier while files load.
+    """
+    spark = stream.sparkSession
+    dashboard.open_store(spark, folder)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, states, f"{folder}/raw", f"{folder}/registry", f"{folder}/dlq")
+        dashboard.add_counts(spark.read.parquet(f"{folder}/raw/batch_id={batch_id}"), batch_id, folder)
+        dashboard.refresh(spark, folder)
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    dashboard.refresh(spark, folder, always=True)
 
 
 RAW_COLUMNS = ("raw_id", "file_id", "name", "address", "website", "phone_number", "reviews_count",
@@ -154,20 +154,3 @@ def ingest_feed_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "ingest_feed_to_raw")
     run_ingest(table_stream(spark, base_dir, "feed_listings"), read_states(spark, base_dir), folder)
     return spark.read.parquet(f"{folder}/raw").select(*RAW_COLUMNS)
-
-
-def summary_refresher(raw_path: str, summary_path: str, every_files: int = 50, every_seconds: int = 300):
-    """A foreachBatch hook that rebuilds the dashboard summary every N files or T seconds."""
-    state = {"files": 0, "last": 0.0}
-
-    def hook(batch: DataFrame, batch_id: int) -> None:
-        state["files"] += batch.select("file_id").distinct().count()
-        due = state["files"] >= every_files or time.monotonic() - state["last"] >= every_seconds
-        if due:
-            spark = batch.sparkSession
-            raw = spark.read.parquet(raw_path)
-            summary = raw.groupBy("state", "category").agg(F.count(F.lit(1)).alias("total"))
-            summary.checkpoint(eager=True).write.mode("overwrite").parquet(summary_path)
-            state["files"] = 0
-            state["last"] = time.monotonic()
-    return hook

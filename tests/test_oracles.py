@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from listwise.plans import files, items, quality_reports, raw_reports
+from listwise.plans import files, items, progress, quality_reports, raw_reports
 from listwise.streaming import feeds
 
 CASES = [
@@ -31,6 +31,7 @@ CASES = [
     (files.file_dispatch_plan, files.FILE_DISPATCH_PLAN_SQL),
     (files.file_count_mismatch, files.FILE_COUNT_MISMATCH_SQL),
     (files.file_coverage, files.FILE_COVERAGE_SQL),
+    (progress.load_progress_report, progress.LOAD_PROGRESS_REPORT_SQL),
     (items.item_completeness, items.ITEM_COMPLETENESS_SQL),
     (items.item_incomplete_export, items.ITEM_INCOMPLETE_EXPORT_SQL),
     (items.listing_search, items.LISTING_SEARCH_SQL),
