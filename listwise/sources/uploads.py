@@ -20,8 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import py_strip
-from ..plans.file_names import city_and_category
 from ..session import run_folder
 from .tables import read_table
 
@@ -246,42 +244,3 @@ def uploaded_table(records: DataFrame, table: str, columns: list[str]) -> DataFr
     """One uploaded table with its own all-text columns."""
     return records.where(F.col("table_name") == table) \
         .select("upload_id", "record_no", *(F.get_json_object("record", f"$.{c}").alias(c) for c in columns))
-
-
-# ---- scraped listings ------------------------------------------------------------------------
-
-def ingest_listing_files(files: DataFrame, store: str) -> DataFrame:
-    """Append the rows of listing files whose upload_id is not stored yet; returns all stored rows.
-
-    City and category that a row lacks come from its folder and file names. The latest upload
-    time in the store is a watermark for reports; it does not choose files. Spark adds a batch whole or not at all, so a run that
-    stopped halfway can be repeated.
-    """
-    spark = files.sparkSession
-    columns = list(COLUMN_WORDS)
-
-    def parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for i, when, folders, name, content in frame.itertuples(index=False):
-                records = csv_records(decode_file(bytes(content))[1])
-                at = match_headers(next(records, []))
-                city, category = city_and_category(folders.split("/"), name)
-                rows = [(i, when, n, city, category, *(r[at[c]] if at.get(c, len(r)) < len(r) else None for c in columns))
-                        for n, r in enumerate(records, 1)]
-                yield pd.DataFrame(rows, columns=["upload_id", "uploaded_at", "record_no", "file_city", "file_category", *columns])
-
-    schema = "upload_id long, uploaded_at timestamp, record_no long, file_city string, file_category string, " \
-        + ", ".join(f"{c} string" for c in columns)
-    stored = lambda: spark.read.schema(schema).option("recursiveFileLookup", True).parquet(store)
-    new = files.join(stored().select("upload_id").distinct(), "upload_id", "left_anti")
-    rows = new.select("upload_id", "uploaded_at", "folder_path", "file_name", "content").mapInPandas(parsed, schema)
-    for own, other in (("city", "file_city"), ("category", "file_category")):
-        rows = rows.withColumn(own, F.when(py_strip(F.coalesce(own, F.lit(""))) == "", F.col(other)).otherwise(F.col(own)))
-    rows.write.mode("append").parquet(store)
-    return stored()
-
-
-def smart_folder_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All listing files' rows on the listing columns, newest files first."""
-    files = read_table(spark, base_dir, "csv_files").where("form = 'listing'")
-    return ingest_listing_files(files, run_folder(spark, "listing-files")).orderBy(F.desc("uploaded_at"), "upload_id", "record_no")

@@ -35,27 +35,6 @@ def test_item_files(spark, tmp_path):
     assert refused == {2: "not valid UTF-8 at byte 8", 3: "record 2 has 3 fields, the header 2"}
 
 
-def test_listing_files_are_loaded_once(spark, sf001, tmp_path):
-    files = spark.read.parquet(f"{sf001}/csv_files.parquet").where("form = 'listing'")
-    times = sorted(r["uploaded_at"] for r in files.select("uploaded_at").collect())
-    middle = times[len(times) // 2]
-    early = uploads.ingest_listing_files(files.where(files["uploaded_at"] <= middle), str(tmp_path)).count()
-    late = uploads.ingest_listing_files(files, str(tmp_path)).count()
-    assert 0 < early < late == uploads.ingest_listing_files(files, str(tmp_path)).count()
-    assert late == uploads.smart_folder_ingest(spark, sf001).count()
-
-
-def test_listing_files_with_any_upload_time_are_loaded(spark, tmp_path):
-    """Later runs bring files with the latest stored time, an earlier one and none."""
-    files = spark.sql("""SELECT id AS upload_id, CAST(day AS timestamp) AS uploaded_at, 'Goa' AS folder_path,
-        'cafe.csv' AS file_name, CAST('name\\nTea House\\n' AS binary) AS content
-        FROM VALUES (1L, '2024-01-02'), (2L, '2024-01-02'), (3L, '2024-01-01'), (4L, NULL) AS t(id, day)""")
-    uploads.ingest_listing_files(files.where("upload_id = 1"), str(tmp_path))
-    for _ in range(2):
-        rows = uploads.ingest_listing_files(files, str(tmp_path)).collect()
-        assert sorted(r["upload_id"] for r in rows) == [1, 2, 3, 4]
-
-
 @pytest.mark.parametrize("folders, name, expected", [
     (["Goa", "Margao - pet shop"], "x.csv", ("Margao", "Pet Shop")),
     (["Anantnag"], "Doctor.csv", ("Anantnag", "Doctor")),
