@@ -1,9 +1,11 @@
 """Finding training documents that hold benchmark items, also edited or paraphrased ones.
 
-1. Runs of ``SEED_WORDS`` words (seeds) of the items are looked up in all documents. A bitmap of
-   fixed size (``BITMAP_BITS``) keeps other runs out of the shuffle.
-2. Every seed that a document shares with an item joins the two. So an edited copy is found by
-   the seeds that the edit left whole, whatever copies other documents hold.
+1. Runs of ``SEED_WORDS`` words (seeds) stand for an item if at most ``RARE_ITEMS`` items have them.
+   Where a stretch of an item has no such run, the rarest there take their place. So a phrase that most
+   items share pairs none of them with the documents that use it too.
+2. The seeds are looked up in all documents. A bitmap of fixed size (``BITMAP_BITS``) keeps other runs
+   out of the shuffle. Every seed that a document shares with an item joins the two: an edited copy
+   is found by the seeds that the edit left whole, whatever copies other documents hold.
 3. Around each hit, a Smith-Waterman alignment scores how much of the item is there: matching
    words add 2, changed, missing and added words take 1 off. The score is divided by that of a
    full copy; ``MIN_SCORE`` and above is a leak. Where too few of the item's words lie around a
@@ -11,8 +13,8 @@
 
 Words compare in lower case, without punctuation around them; tokens of punctuation are skipped.
 
-Edge cases: null and empty texts hold nothing. Items with fewer words than a seed are never
-found. Rows are told apart by id and text, so null and shared ids are searched and reported like
+Edge cases: null and empty texts hold nothing. An item with fewer words than a seed is one seed as a
+whole. Rows are told apart by id and text, so null and shared ids are searched and reported like
 any other; repeated rows are reported once. Empty tables give an empty result.
 Other columns of the inputs are ignored.
 """
@@ -25,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +37,9 @@ from .simhash import row_key
 from .words import split_words
 
 SEED_WORDS = 3
+RARE_ITEMS = 10
+#: Seeds on each side among which the rarest stand in for rare ones.
+STRETCH = 8
 BITMAP_BITS = 1 << 25
 MIN_SCORE = 0.45
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -50,16 +55,33 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.codes[real]], kept[words.bounds]
 
 
-def seeds_of(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of words inside a text: its hash, the text's number and the run's position there."""
-    n = max(0, len(hashes) - SEED_WORDS + 1)
-    runs = sum((hashes[i:i + n] * m for i, m in enumerate(MULTIPLIERS)), np.zeros(n, np.uint64))
+def seeds_of(hashes: np.ndarray, bounds: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``size`` words inside a text: its hash, the text's number and the run's position there."""
+    n = max(0, len(hashes) - size + 1)
+    runs = sum((hashes[i:i + n] * m for i, m in enumerate(MULTIPLIERS[:size])), np.zeros(n, np.uint64))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:n]
     at = np.arange(n) - bounds[text]
-    inside = np.arange(n) + SEED_WORDS <= bounds[text + 1]
+    inside = np.arange(n) + size <= bounds[text + 1]
     return runs[inside], text[inside], at[inside]
 
 
+def item_seeds(items: DataFrame) -> DataFrame:
+    """seed, item_key, item_at and size of the runs that stand for each item."""
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, bounds = word_hashes(batch.column(1))
+            for size in range(1, SEED_WORDS + 1):
+                runs, text, at = seeds_of(hashes, bounds, size)
+                own = (size == SEED_WORDS) | (np.diff(bounds)[text] == size)
+                yield pa.record_batch([pa.array(runs[own].view(np.int64)), batch.column(0).take(pa.array(text[own])), pa.array(at[own]),
+                                       pa.repeat(pa.scalar(size, pa.int32()), int(own.sum()))], ["seed", "item_key", "item_at", "size"])
+
+    runs = materialize(items.select("item_key", "text").mapInArrow(runs_of, "seed long, item_key long, item_at long, size int"))
+    near = Window.partitionBy("item_key").orderBy("item_at").rangeBetween(-STRETCH, STRETCH)
+    return runs.join(runs.groupBy("seed").agg(F.countDistinct("item_key").alias("n")), "seed").withColumn("lowest", F.min("n").over(near)) \
+        .where((F.col("n") <= RARE_ITEMS) | (F.col("n") == F.col("lowest"))).select("seed", "item_key", "item_at", "size")
+
+
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Best Smith-Waterman score of ``item`` in ``words``, and where the aligned part ends."""
     steps = np.arange(len(words) + 1)
@@ -111,16 +133,11 @@ def contaminated_rows(docs: DataFrame, items: DataFrame, min_score: float = MIN_
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))],
                                   ["item_key", "words"])
 
-    def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs, text, at = seeds_of(*word_hashes(batch.column(1)))
-            yield pa.record_batch([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at)],
-                                  ["seed", "item_key", "item_at"])
-
     items = items.select(F.xxhash64("item_id", "text").alias("item_key"), "text", "item_id").dropDuplicates(["item_key"])
     texts = items.select("item_key", "text")
     words = texts.mapInArrow(item_rows, "item_key long, words array<long>").join(items.select("item_key", "item_id"), "item_key")
-    seeds = materialize(texts.mapInArrow(item_seeds, "seed long, item_key long, item_at long"))
+    seeds = materialize(item_seeds(texts))
+    sizes = [r["size"] for r in seeds.select("size").distinct().collect()]
 
     # One row for each of the bitmap's 4096 pages that has a bit set, whatever the number of items.
     pages = seeds.select(F.pmod("seed", F.lit(BITMAP_BITS)).alias("bit")).distinct() \
@@ -133,15 +150,17 @@ def contaminated_rows(docs: DataFrame, items: DataFrame, min_score: float = MIN_
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, text, at = seeds_of(*word_hashes(batch.column(1)))
-            bits = runs & np.uint64(BITMAP_BITS - 1)
-            hit = (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            yield pa.record_batch([pa.array(runs[hit].view(np.int64)), batch.column(0).take(pa.array(text[hit])), pa.array(at[hit])],
-                                  ["seed", "found_key", "doc_at"])
+            hashes, bounds = word_hashes(batch.column(1))
+            for size in sizes:
+                runs, text, at = seeds_of(hashes, bounds, size)
+                bits = runs & np.uint64(BITMAP_BITS - 1)
+                hit = (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                yield pa.record_batch([pa.array(runs[hit].view(np.int64)), batch.column(0).take(pa.array(text[hit])), pa.array(at[hit])],
+                                      ["seed", "found_key", "doc_at"])
 
     hits = docs.select("row_key", "text").mapInArrow(found, "seed long, found_key long, doc_at long")
     # One row for each document, so that its text is read once for all items.
-    pairs = hits.join(seeds, "seed").groupBy("found_key", "item_key") \
+    pairs = hits.join(seeds.drop("size"), "seed").groupBy("found_key", "item_key") \
         .agg(F.collect_set(F.col("doc_at") - F.col("item_at")).alias("starts")) \
         .join(words, "item_key").groupBy("found_key") \
         .agg(F.collect_list(F.struct("item_key", "item_id", "starts", "words")).alias("items"))
