@@ -41,14 +41,6 @@ def normalize_website(c: Column | str) -> Column:
     return F.regexp_replace(v, "/+$", "")
 
 
-def force_https(c: Column | str) -> Column:
-    """Lower-cased, stripped website with https:// prefixed when it has no scheme."""
-    v = F.lower(py_strip(col_of(c)))
-    return (F.when(v.isNull() | (v == ""), v)
-            .when(v.rlike("^https?://"), v)
-            .otherwise(F.concat(F.lit("https://"), v)))
-
-
 def first_int(c: Column | str) -> Column:
     """First run of ASCII digits as an integer, else 0 ('-5' gives 5, '1,234' gives 1)."""
     run = F.regexp_extract(col_of(c), "[0-9]+", 0)

@@ -21,10 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.normalize import (StateNames, digits_only, extract_state_from_city, force_https,
-                                   normalize_phone)
+from ..functions.normalize import StateNames, digits_only, extract_state_from_city, normalize_phone
 from ..functions.text import py_strip
-from ..operators.dedupe import flag_later
+from ..operators.dedupe import first_per_key, flag_later
 from ..operators.writes import insert_ignore, materialize
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
@@ -148,19 +147,34 @@ def pending_rows(feed: DataFrame, validation_tier: DataFrame | None) -> DataFram
     return feed.join(validation_tier.select("raw_id"), "raw_id", "left_anti")
 
 
-def cleaned_structured(statuses: DataFrame) -> DataFrame:
-    """STRUCTURED rows in clean form: text stripped, website with https://, phone digits."""
-    s = statuses.where(F.col("validation_status") == "STRUCTURED")
-    text_cols = ("name", "address", "category", "subcategory", "city", "state", "area")
-    return s.select("raw_id", *[py_strip(F.col(c)).alias(c) for c in text_cols],
-                    force_https("website").alias("website"),
-                    digits_only("phone_number").alias("phone_number"),
-                    F.lit("CLEANED").alias("cleaning_status"))
+PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "reviews_count", "reviews_average", "category",
+                 "subcategory", "city", "state", "area")
+
+
+def phase_business_key() -> dict[str, Column]:
+    """The start of name, city and address and the phone number, whatever their case and trailing spaces."""
+    part = lambda c, n: F.rtrim(F.lower(F.left(F.coalesce(F.col(c), F.lit("")), F.lit(n))))
+    return {"k_name": part("name", 100), "k_phone": F.col("phone_number"), "k_city": part("city", 50), "k_address": part("address", 100)}
+
+
+def phase_clean_rows(statuses: DataFrame) -> DataFrame:
+    """Structured rows in cleaned form, the first of each business key."""
+    site = F.lower(py_strip(F.col("website")))  # given a scheme if it has none
+    site = F.when((site != "") & ~site.startswith("http://") & ~site.startswith("https://"), F.concat(F.lit("https://"), site)).otherwise(site)
+    rows = statuses.where("validation_status = 'STRUCTURED'").select(*PHASE_COLUMNS) \
+        .withColumns({"name": py_strip(F.col("name")), "address": py_strip(F.col("address")), "phone_number": digits_only("phone_number"),
+                      "website": F.when(F.col("website") != "", site)})
+    return first_per_key(rows, phase_business_key()).select(*PHASE_COLUMNS)
+
+
+def phase_clean_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean tier as one full run of the phase job fills it."""
+    return phase_clean_rows(phase_strict_statuses(read_table(spark, base_dir, "feed_listings")))
 
 
 def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: DataFrame | None,
               states: StateNames | None = None) -> tuple[DataFrame, DataFrame]:
-    """One phase run: new validation rows and new clean rows (insert-ignore on the clean key).
+    """One phase run: new validation rows, and the rows to add to the stored clean tier.
 
     New rows are compared with all earlier ones, so several runs give the statuses of one.
     """
@@ -169,8 +183,7 @@ def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: Da
     validation_rows = st.select("raw_id", "validation_status", "missing_fields", "invalid_format_fields",
                                 F.when(F.col("validation_status") == "STRUCTURED", "CLEANED")
                                 .otherwise("NOT_STARTED").alias("cleaning_status"))
-    cleaned = cleaned_structured(st)
-    keys = {"k_name": F.lower(F.col("name")), "k_phone": F.col("phone_number"),
-            "k_address": F.lower(F.col("address"))}
-    new_clean = insert_ignore(clean_tier, cleaned, keys, "raw_id")
-    return validation_rows, new_clean
+    candidates = phase_clean_rows(st)
+    if clean_tier is not None:
+        candidates = candidates.join(clean_tier.select("raw_id"), "raw_id", "left_anti").select(*PHASE_COLUMNS)
+    return validation_rows, insert_ignore(clean_tier, candidates, phase_business_key(), "raw_id")

@@ -1,16 +1,13 @@
-"""Repairing the stored raw tier, and the clean tier that the phase job fills."""
+"""Repairing the stored raw tier."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.normalize import digits_only
-from ..functions.text import py_strip
-from ..operators.dedupe import first_per_key, later_copies
+from ..operators.dedupe import later_copies
 from ..operators.writes import newest_version, write_version
 from ..sources.tables import read_table
-from .phase import phase_strict_statuses
 from .raw_reports import coalesced, fixed_state
 
 #: Columns that tiers written by older loads lack.
@@ -42,28 +39,3 @@ def rewrite_raw_tier(spark: SparkSession, store: str, keys: dict[str, Column] |
 def raw_tier_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw tier with states corrected and each business location left once."""
     return repaired_raw_tier(read_table(spark, base_dir, "feed_listings"))
-
-
-PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "reviews_count", "reviews_average", "category",
-                 "subcategory", "city", "state", "area")
-
-
-def phase_business_key() -> dict[str, Column]:
-    """The start of name, city and address and the phone number, whatever their case and trailing spaces."""
-    part = lambda c, n: F.rtrim(F.lower(F.left(F.coalesce(F.col(c), F.lit("")), F.lit(n))))
-    return {"k_name": part("name", 100), "k_phone": F.col("phone_number"), "k_city": part("city", 50), "k_address": part("address", 100)}
-
-
-def phase_clean_rows(statuses: DataFrame) -> DataFrame:
-    """Structured rows in cleaned form, the first of each business key."""
-    site = F.lower(py_strip(F.col("website")))
-    site = F.when((site != "") & ~site.startswith("http://") & ~site.startswith("https://"), F.concat(F.lit("https://"), site)).otherwise(site)
-    rows = statuses.where("validation_status = 'STRUCTURED'").select(*PHASE_COLUMNS) \
-        .withColumns({"name": py_strip(F.col("name")), "address": py_strip(F.col("address")), "phone_number": digits_only("phone_number"),
-                      "website": F.when(F.col("website") != "", site)})
-    return first_per_key(rows, phase_business_key()).select(*PHASE_COLUMNS)
-
-
-def phase_clean_tier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean tier as one full run of the phase job fills it."""
-    return phase_clean_rows(phase_strict_statuses(read_table(spark, base_dir, "feed_listings")))

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import StateNames
-from ..operators.dedupe import first_per_key
-from ..operators.writes import materialize, newest_version, write_version
+from ..operators.writes import insert_ignore, materialize, newest_version, write_version
 from ..session import run_folder
 from ..sources.tables import read_states, read_table
-from .phase import phase_strict_statuses
-from .raw_repair import PHASE_COLUMNS, phase_business_key, phase_clean_rows
+from .phase import PHASE_COLUMNS, phase_business_key, phase_clean_rows, phase_strict_statuses
 from .tiers import quality_statuses
 
 #: Both jobs' rows have these columns as texts; numbers are written as read or as parsed.
@@ -53,13 +51,6 @@ def reset_validation(spark: SparkSession, store: str) -> None:
     write_control(spark, store, read_control(spark, store)["clean"], None, 0)
 
 
-def new_clean_rows(clean: DataFrame, candidates: DataFrame, key: dict[str, Column]) -> DataFrame:
-    """The first candidate of each business key that the tier lacks, without rows that it has already."""
-    taken = clean.select(*(c.alias(k) for k, c in key.items())).distinct()
-    rows = candidates.join(clean.select("raw_id"), "raw_id", "left_anti").select("*", *(c.alias(k) for k, c in key.items()))
-    return first_per_key(rows.join(taken, list(key), "left_anti"), {k: F.col(k) for k in key}).select(*candidates.columns)
-
-
 def check_again(feed: DataFrame, states: StateNames, store: str) -> None:
     """Check all rows above the watermark by the quality sync's rules and add what the clean tier lacks."""
     spark = feed.sparkSession
@@ -67,7 +58,9 @@ def check_again(feed: DataFrame, states: StateNames, store: str) -> None:
     checked = materialize(quality_statuses(feed, states).withColumnRenamed("reviews_avg", "reviews_average"))
     new = checked.where(F.col("raw_id") > control["watermark"])
     rows = new.select(*(F.col(c) if c == "raw_id" else F.col(c).cast("string").alias(c) for c in TIER_COLUMNS))
-    added = write_part(new_clean_rows(spark.read.parquet(*control["clean"]), rows, phase_business_key()), store, "clean")
+    clean = spark.read.parquet(*control["clean"])
+    candidates = rows.join(clean.select("raw_id"), "raw_id", "left_anti").select(*TIER_COLUMNS)
+    added = write_part(insert_ignore(clean, candidates, phase_business_key(), "raw_id"), store, "clean")
     statuses = new.select("raw_id", "validation_status")
     if control["statuses"]:
         statuses = spark.read.parquet(control["statuses"]).select("raw_id", "validation_status").union(statuses)

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from listwise.plans import phase, raw_repair
+from listwise.plans import phase
 from listwise.sources.tables import read_table
 
 
@@ -23,17 +23,18 @@ def test_strict_duplicates_begin_like_the_address(spark, sf001):
     assert expected == {i: statuses[i] for i in expected}
 
 
-def test_two_runs_give_the_statuses_of_one(spark, sf001):
+def test_two_runs_give_the_tiers_of_one(spark, sf001):
     feed = read_table(spark, sf001, "feed_listings")
     first, clean = phase.run_phase(feed.where("raw_id <= 7000"), None, None)
     first, clean = first.cache(), clean.cache()
-    second, _ = phase.run_phase(feed, first, clean)
+    second, added = phase.run_phase(feed, first, clean)
     both = {r["raw_id"]: r["validation_status"] for r in first.union(second).collect()}
     assert both == {r["raw_id"]: r["validation_status"] for r in phase.phase_validate_strict(spark, sf001).collect()}
+    assert added.count() > 0 and sorted(clean.union(added).collect()) == sorted(phase.phase_clean_tier(spark, sf001).collect())
 
 
 def test_phase_clean_tier_holds_each_business_once(spark, sf001):
-    rows = raw_repair.phase_clean_tier(spark, sf001)
+    rows = phase.phase_clean_tier(spark, sf001)
     key = [F.rtrim(F.lower(F.left(c, F.lit(n)))) for c, n in (("name", 100), ("phone_number", 99), ("city", 50), ("address", 100))]
     assert rows.select(*key).distinct().count() == rows.count() > 0
     assert rows.where("website NOT LIKE 'http%' OR phone_number RLIKE '[^0-9]'").count() == 0

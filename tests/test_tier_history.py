@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from listwise.plans import master_history, master_load, phase, places, progress, raw_repair, rollover, tiers
+from listwise.plans import master_history, master_load, phase, places, progress, rollover, tiers
 from listwise.plans.tiers import quality_statuses
 from listwise.sources.tables import read_states
 
@@ -66,7 +66,7 @@ def test_places(spark, sf001, odd):
 
 def test_rollover(spark, sf001, tmp_path):
     feed, states = spark.read.parquet(f"{sf001}/feed_listings.parquet"), read_states(spark, sf001)
-    old = {r["raw_id"]: r for r in raw_repair.phase_clean_tier(spark, sf001).collect()}
+    old = {r["raw_id"]: r for r in phase.phase_clean_tier(spark, sf001).collect()}
     key = lambda r: tuple(x.lower().rstrip(" ") for x in (r["name"][:100], r["phone_number"], (r["city"] or "")[:50], r["address"][:100]))
     taken, new = {key(r) for r in old.values()}, set()
     before = dict(phase.phase_validate_strict(spark, sf001).select("raw_id", "validation_status").collect())
@@ -81,7 +81,7 @@ def test_rollover(spark, sf001, tmp_path):
     # A second run adds nothing, and rows that come later are checked alone.
     store = str(tmp_path)
     statuses = phase.phase_strict_statuses(feed.where("raw_id <= 3000")).cache()
-    rollover.open_tiers(raw_repair.phase_clean_rows(statuses), statuses.select("raw_id", "validation_status"), store)
+    rollover.open_tiers(phase.phase_clean_rows(statuses), statuses.select("raw_id", "validation_status"), store)
     rollover.reset_validation(spark, store)
     assert rollover.read_control(spark, store)["watermark"] == 0
     sizes = []
