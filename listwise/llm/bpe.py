@@ -44,7 +44,7 @@ PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
 #: Pieces of up to this many letters are merged together, longer ones alone.
 SHORT = 64
 #: A task forgets the words it has encoded when it knows this many.
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 300_000
 
 
 class BpeEncoder:

@@ -210,8 +210,10 @@ def collocations(docs: DataFrame, top: int = TOP_PHRASES, min_count: int = MIN_C
     scored = cuts.join(count_of("first", "l"), ["lang", "first"]).join(count_of("second", "r"), ["lang", "second"]) \
         .groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("weakest")) \
         .select("lang", "phrase", "a", "weakest.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \
+    # The best of each part of a lang's phrases hold the best of the lang, so no task ranks them all.
+    order, part = [F.desc("score"), F.desc("a"), "phrase"], F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top) \
         .join(blocks.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang") \
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 

@@ -6,7 +6,9 @@ skipped (``DECAY``). So "stuupid" stays close to "stupid", and inflected forms t
 Punctuation inside words is skipped, and runs of single characters ("s t u p i d") are read as
 one word as well.
 
-Training uses labelled texts only, at most ``MAX_TEXTS`` of them, chosen by a hash of doc_id:
+Training uses labelled texts only, at most ``MAX_TEXTS`` of them, chosen by a hash of doc_id, and of their
+words those of 2 to 40 characters, the ``MAX_WORDS`` that occur in the largest shares of texts. Both bounds are
+parameters of ``train``; scoring looks at all words of all texts:
 
 1. Every word of the labelled sentences is an example, with the share of toxic and of clean texts
    that hold it as its weights for either class.
