@@ -220,27 +220,56 @@ def clean_names(header: list[str]) -> list[str]:
     return names
 
 
-def dynamic_csv_upload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of files with any layout, each under the table and the columns its file names.
+ANY_SCHEMAS = {"columns": "upload_id long, table_name string, columns array<string>",
+               "tables": "upload_id long, record_no long, record map<string,string>, complete boolean, table_name string"}
+
+
+def load_any_files(files: DataFrame, store: str) -> None:
+    """Load files with any layout, each into its own table of texts; files that the store has are left alone.
 
-    ``record`` is a JSON object of texts. A record with more fields than the header keeps them
-    all, the surplus under "rejected", and ``complete`` is false.
+    A table has the file's name and upload_id. ``columns`` lists its columns and is written last: a load that
+    stopped before is repeated and replaces the tables that it had written. A record with more fields than
+    the header keeps the surplus under "rejected", and ``complete`` is false.
     """
+    spark = files.sparkSession
+    for table, schema in ANY_SCHEMAS.items():  # tables of a new store are there, but empty
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{store}/{table}")
+
     def parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for i, name, content in zip(frame["upload_id"], frame["file_name"], frame["content"]):
                 records = csv_records(decode_file(bytes(content))[1])
                 columns = clean_names(next(records, []))
-                table = clean_names([re.sub(r"\.[^.]*$", "", name)])[0]
-                rows = [(i, table, n, json.dumps(dict(zip(columns, r)) | ({"rejected": r[len(columns):]} if len(r) > len(columns) else {}),
-                                                 ensure_ascii=False), len(r) <= len(columns)) for n, r in enumerate(records, 1)]
-                yield pd.DataFrame(rows, columns=["upload_id", "table_name", "record_no", "record", "complete"])
+                table = f"{clean_names([re.sub(r'[.][^.]*$', '', name)])[0]}_{i}"
+                rows = [(i, table, None, None, None, columns)]
+                rows += [(i, table, n, dict(zip(columns, r)) | ({"rejected": json.dumps(r[len(columns):], ensure_ascii=False)} if len(r) > len(columns) else {}),
+                          len(r) <= len(columns), None) for n, r in enumerate(records, 1)]
+                yield pd.DataFrame(rows, columns=["upload_id", "table_name", "record_no", "record", "complete", "columns"])
+
+    stored = spark.read.schema(ANY_SCHEMAS["columns"]).parquet(f"{store}/columns")
+    folder = run_folder(spark, "any-files") + "/parsed"
+    files.join(stored.select("upload_id"), "upload_id", "left_anti").select("upload_id", "file_name", "content").mapInPandas(
+        parsed, "upload_id long, table_name string, record_no long, record map<string,string>, complete boolean, columns array<string>") \
+        .write.parquet(folder)
+    found = spark.read.parquet(folder)
+    found.where("record_no IS NOT NULL").select("upload_id", "record_no", "record", "complete", "table_name") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(f"{store}/tables")
+    found.where("record_no IS NULL").select("upload_id", "table_name", "columns").write.mode("append").parquet(f"{store}/columns")
 
-    return read_table(spark, base_dir, "csv_files").where("form = 'other'").select("upload_id", "file_name", "content") \
-        .mapInPandas(parsed, "upload_id long, table_name string, record_no long, record string, complete boolean")
 
+def uploaded_records(spark: SparkSession, store: str) -> DataFrame:
+    """The records of all uploaded tables."""
+    return spark.read.schema(ANY_SCHEMAS["tables"]).parquet(f"{store}/tables").where("record_no IS NOT NULL")
 
-def uploaded_table(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
+
+def uploaded_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """One uploaded table with its own all-text columns."""
-    return records.where(F.col("table_name") == table) \
-        .select("upload_id", "record_no", *(F.get_json_object("record", f"$.{c}").alias(c) for c in columns))
+    columns = spark.read.schema(ANY_SCHEMAS["columns"]).parquet(f"{store}/columns").where(F.col("table_name") == table).first()["columns"]
+    return uploaded_records(spark, store).where(F.col("table_name") == table).select(*(F.col("record")[c].alias(c) for c in columns))
+
+
+def dynamic_csv_upload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records of files with any layout, each under the table and the columns that its file names, as JSON."""
+    store = run_folder(spark, "any-tables")
+    load_any_files(read_table(spark, base_dir, "csv_files").where("form = 'other'"), store)
+    return uploaded_records(spark, store).select("upload_id", "table_name", "record_no", F.to_json("record").alias("record"), "complete")

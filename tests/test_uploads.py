@@ -35,6 +35,23 @@ def test_item_files(spark, tmp_path):
     assert refused == {2: "not valid UTF-8 at byte 8", 3: "record 2 has 3 fields, the header 2"}
 
 
+def test_each_file_becomes_a_table_of_texts_once(spark, sf001, tmp_path):
+    contents = {1: "Full name,Tel.,Tel.,\nA,007,8,x\nB\n", 2: "a\n1,2,3\n", 3: "only,header\n"}
+    files = spark.createDataFrame([(i, f"My file {i % 2}.csv", bytearray(c.encode())) for i, c in contents.items()],
+                                  "upload_id long, file_name string, content binary")
+    for part in (files.where("upload_id < 3"), files, files):
+        uploads.load_any_files(part, str(tmp_path))
+    first = uploads.uploaded_table(spark, str(tmp_path), "my_file_1_1")
+    assert first.columns == ["full_name", "tel", "tel_2", "column_4"]
+    assert sorted(map(tuple, first.collect())) == [("A", "007", "8", "x"), ("B", None, None, None)]
+    header_only = uploads.uploaded_table(spark, str(tmp_path), "my_file_1_3")
+    assert (header_only.columns, header_only.collect()) == (["only", "header"], [])
+    rejected = uploads.uploaded_records(spark, str(tmp_path)).where("upload_id = 2").first()
+    assert (rejected["record"], rejected["complete"]) == ({"a": "1", "rejected": '["2", "3"]'}, False)
+    records = uploads.dynamic_csv_upload(spark, sf001)
+    assert records.count() == records.select("upload_id", "record_no").distinct().count() > 0
+
+
 @pytest.mark.parametrize("folders, name, expected", [
     (["Goa", "Margao - pet shop"], "x.csv", ("Margao", "Pet Shop")),
     (["Anantnag"], "Doctor.csv", ("Anantnag", "Doctor")),
