@@ -47,6 +47,11 @@ def first_int(c: Column | str) -> Column:
     return F.coalesce(run.try_cast("int"), F.lit(0))
 
 
+def first_count(c: Column | str) -> Column:
+    """The first number in a text such as '1520 reviews', else NULL."""
+    return F.regexp_extract(col_of(c), "[0-9]+", 0).try_cast("long")
+
+
 def first_float(c: Column | str) -> Column:
     """First match of [-+]?[0-9]*[.]?[0-9]+ as a double, else 0.0."""
     run = F.regexp_extract(col_of(c), "[-+]?[0-9]*[.]?[0-9]+", 0)
@@ -149,6 +154,17 @@ def trailing_state(c: Column, names: list[tuple[str, str]], case_sensitive: bool
     return branches
 
 
+def state_in_text(c: Column | str, states: StateNames) -> Column:
+    """The state whose name stands last in a text, as whole words in any case, written with or without spaces; else NULL.
+
+    One pattern holds all names, so a text is read once and not once for each state.
+    """
+    names = sorted((written.lower() for written, _ in states.full_names), key=lambda name: (-len(name), name))
+    pattern = "|".join(r"\s*".join(name.split()) for name in names)
+    found = F.regexp_extract(F.lower(col_of(c)), rf"(?s)^.*(?<![\p{{L}}\p{{M}}])({pattern})(?![\p{{L}}\p{{M}}])", 1)
+    return F.try_element_at(_literal_map({_key_of(written): state for written, state in states.full_names}), alias_key(found))
+
+
 def cut_suffix(c: Column, name: Column) -> Column:
     """c without its last len(name) characters, stripped."""
     return py_strip(F.left(c, F.length(c) - F.length(name)))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.normalize import MAX_LOOKUP_ROWS, alias_key, normalize_state
-from ..functions.text import PY_SPACE_CLASS, py_strip
+from ..functions.normalize import MAX_LOOKUP_ROWS, alias_key, normalize_state, state_in_text
+from ..functions.text import EMPTY_SENTINELS, PY_SPACE_CLASS, py_strip
 from ..sources.tables import read_states, read_table
 
 
@@ -96,15 +96,18 @@ def canonical_state_category_rollup(spark: SparkSession, base_dir: str) -> DataF
     """Counts re-aggregated onto display states and master categories, with the raw spellings.
 
     Raw (state, category) pairs are counted first; the canonical forms are computed on those
-    pairs only. Totals are preserved: the sum of ``rows`` equals the number of feed rows.
+    pairs only. Rows without a known state are counted by city too, as its text may name the state.
+    Totals are preserved: the sum of ``rows`` equals the number of feed rows.
     OTHER sorts last within a state.
     """
     states = read_states(spark, base_dir)
     by_pos, by_len = master_array(read_table(spark, base_dir, "category_master"))
     feed = read_table(spark, base_dir, "feed_listings")
-    pairs = feed.groupBy("state", "category").agg(F.count(F.lit(1)).alias("n"))
+    nameless = F.coalesce(F.lower(py_strip("state")), F.lit("")).isin("", "unknown", "null", *EMPTY_SENTINELS)
+    pairs = feed.groupBy("state", "category", F.when(nameless, F.col("city")).alias("city")).agg(F.count(F.lit(1)).alias("n"))
+    from_city = F.when(nameless, F.coalesce(F.upper(state_in_text("city", states)), F.lit("UNKNOWN")))
     mapped = pairs.select(
-        display_state(F.col("state"), states).alias("display_state"),
+        F.coalesce(from_city, display_state(F.col("state"), states)).alias("display_state"),
         F.when(F.col("category").isNull(), F.lit("OTHER"))
         .otherwise(match_category(F.col("category"), by_pos, by_len)).alias("master_category"),
         "state", "category", "n")

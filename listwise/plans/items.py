@@ -82,7 +82,7 @@ where coalesce(name, '') = '' or coalesce(category, '') = '' or coalesce(sub_cat
 def export_incomplete_items(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the incomplete item listings, every item column, as CSV with a header row."""
     rows = _items(spark, base_dir).where(is_incomplete_for_export())
-    rows.write.mode("overwrite").option("header", True).csv(out_path)
+    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
 
 
 def listing_search(spark: SparkSession, base_dir: str, q: str = "tiffin") -> DataFrame:

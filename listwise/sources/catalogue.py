@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.normalize import MAX_LOOKUP_ROWS
+from ..functions.normalize import MAX_LOOKUP_ROWS, first_count
 from ..functions.text import py_strip
 from ..session import run_folder
 from .tables import read_table
@@ -171,7 +171,7 @@ def listing_rows(stored: DataFrame, specs: dict[str, list[dict]]) -> DataFrame:
     return rows.where(py_strip(value("business_name")) != "").select(
         F.col("layout").alias("source"), value("business_name").alias("business_name"),
         *(value(c).alias(c) for c in LISTING_TEXTS), *(number(c).alias(c) for c in LISTING_NUMBERS),
-        F.regexp_extract(value("review_count"), "[0-9]+", 0).try_cast("long").alias("review_count"),
+        first_count(value("review_count")).alias("review_count"),
         value("listing_url").alias("listing_url"), value("description").alias("description"))
 
 

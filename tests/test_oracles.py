@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from listwise.plans import files, items, progress, quality_reports, raw_reports
+from listwise.plans import audits, files, items, progress, quality_reports, raw_reports, sheets
 from listwise.streaming import feeds
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (quality_reports.watermark_resume_point, quality_reports.WATERMARK_RESUME_POINT_SQL),
     (quality_reports.seven_day_trend, quality_reports.SEVEN_DAY_TREND_SQL),
     (quality_reports.today_counts, quality_reports.TODAY_COUNTS_SQL),
+    (audits.duplicate_group_details, audits.DUPLICATE_GROUP_DETAILS_SQL),
+    (sheets.listing_call_sheets, sheets.LISTING_CALL_SHEETS_SQL),
     (feeds.daily_load_trend, feeds.DAILY_LOAD_TREND_SQL),
 ]
 
