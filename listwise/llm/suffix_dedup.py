@@ -17,7 +17,8 @@ Neighbouring strings mostly share an anchor; such a run is one suffix with some
    anchor of a bucket may go on in the next ones: one of each of their different strings is
    compared once more, across the boundaries.
 
-Edge cases: null texts are empty; texts shorter than ``SPAN`` bytes lose nothing. Repeated rows
+Edge cases: null texts are empty; texts shorter than ``SPAN`` bytes lose nothing. Very long texts are
+searched in blocks that overlap, with the same result as in one piece. Repeated rows
 are copies of each other. An empty table gives an empty result. Other columns of the input are
 ignored.
 """
@@ -95,21 +96,45 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, sizes, anchors[starts], hashes[anchors[starts]]
 
 
-def text_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+def block_runs(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``anchor_runs`` with the digest of each run's content."""
+    starts, sizes, anchors, leads = anchor_runs(np.frombuffer(data, np.uint8), bounds)
+    digests = np.fromiter([xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), (starts + sizes + SPAN - 1).tolist())],
+                          np.uint64, len(starts))
+    return starts, sizes, anchors - starts, leads, digests
+
+
+def long_text_runs(text: bytes, block_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of one text, of which only ``block_bytes`` are looked at together."""
+    at, ended = 0, False
+    while not ended:
+        block = text[at:at + block_bytes]
+        ended = at + len(block) == len(text)
+        starts, *rest = block_runs(block, np.array([0, len(block)]))
+        # The last run may go on behind the block, so the next block begins with it.
+        whole = slice(None if ended else -1)
+        yield starts[whole] + at, *(x[whole] for x in rest)
+        at += int(starts[-1])
+
+
+def text_runs(texts: list[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
     """For blocks of texts: text number, start in the text, size, anchor, lead hash and content digest of runs."""
     long, first = [i for i, x in enumerate(texts) if len(x) >= SPAN], 0
     while first < len(long):
         last, size = first, 0
-        while last < len(long) and (size == 0 or size + len(texts[long[last]]) <= BLOCK_BYTES):
+        while last < len(long) and size + len(texts[long[last]]) <= block_bytes:
             size += len(texts[long[last]])
             last += 1
+        if last == first:
+            for starts, *rest in long_text_runs(texts[long[first]], block_bytes):
+                yield np.full(len(starts), long[first]), starts, *rest
+            first += 1
+            continue
         data = b"".join(texts[i] for i in long[first:last])
         bounds = np.cumsum([0] + [len(texts[i]) for i in long[first:last]])
-        starts, sizes, anchors, leads = anchor_runs(np.frombuffer(data, np.uint8), bounds)
-        digests = np.fromiter([xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), (starts + sizes + SPAN - 1).tolist())],
-                              np.uint64, len(starts))
+        starts, *rest = block_runs(data, bounds)
         text = np.searchsorted(bounds, starts, side="right") - 1
-        yield np.array(long[first:last])[text], starts - bounds[text], sizes, anchors - starts, leads, digests
+        yield np.array(long[first:last])[text], starts - bounds[text], *rest
         first = last
 
 
@@ -242,15 +267,22 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     whole = marked.where("copies > 1").select("row_key", F.col("start").cast("long"), F.col("size").cast("long"))
 
     def contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            return pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                   ["anchor_bytes", "digest", "row_key", "start", "content"])
+
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for key, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 for p in parts:
                     at = p["start"] + p["anchor"]
                     rows.append((text[at:at + LEAD], p["digest"], key, p["start"], text[p["start"]:p["start"] + p["size"] + SPAN - 1]))
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                  ["anchor_bytes", "digest", "row_key", "start", "content"])
+                    size += p["size"] + SPAN
+                    if size > BUCKET_BYTES:
+                        yield packed(rows)
+                        rows, size = [], 0
+            yield packed(rows)
 
     wanted = marked.where("compare").groupBy("row_key").agg(F.collect_set(F.struct("start", "size", "anchor", "digest")).alias("parts"))
     pieces = texts.join(wanted, "row_key").select("row_key", "data", "parts").mapInArrow(

@@ -112,6 +112,13 @@ def test_repeated_passages(docs, corpus, same_rows):
     same_rows([(r[0], bytes(r[1]), *r[2:]) for r in found], expected)
 
 
+def test_long_texts_have_the_same_runs_in_blocks(corpus):
+    texts = [(text or "").encode() for _, text, _ in corpus] + [b"a" * 5000, bytes(range(256)) * 20]
+    whole, blocks = ({tuple(int(x) for x in run) for part in suffix_dedup.text_runs(texts, size) for run in zip(*part, strict=True)}
+                     for size in (1 << 30, 2000))
+    assert blocks == whole and len(whole) > 1000
+
+
 def test_empty_tables(no_docs):
     for operator in (exact_dedup.exact_groups, line_dedup.drop_repeated_lines, simhash.near_duplicate_components,
                      simhash.drop_near_duplicates, suffix_dedup.drop_repeated_passages):
