@@ -116,11 +116,6 @@ def duplicate_groups(df: DataFrame, keys: dict[str, Column], id_col: str = "raw_
     return lists
 
 
-def remove_rows(target: DataFrame, removed: DataFrame, id_col: str = "raw_id") -> DataFrame:
-    """Target without the removed ids (a left-anti join on the id)."""
-    return target.join(removed.select(F.col(id_col)), on=id_col, how="left_anti")
-
-
 def coalesced(*names: str) -> dict[str, Column]:
     """Key parts with NULL read as ''."""
     return {n: F.coalesce(F.col(n), F.lit("")) for n in names}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,12 @@ def newest_version(spark: SparkSession, store: str) -> int:
     Versions are folders ``<store>/version=<n>``. Spark shows the files of a write only when all
     are there, so a failed write leaves the version before it the newest.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(store)
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
     number = F.regexp_extract("path", "/version=([0-9]+)/[^/]*$", 1)
     return files.agg(F.coalesce(F.max(number.try_cast("int")), F.lit(0))).first()[0]
 
@@ -45,6 +51,26 @@ def write_version(rows: DataFrame, store: str) -> str:
     return path
 
 
+def replace_stored(rows: DataFrame, store: str) -> DataFrame:
+    """Make ``rows`` the newest version of a stored table and read it."""
+    return rows.sparkSession.read.parquet(write_version(rows, store))
+
+
+def stored_table(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest version of a stored table, None if nothing was stored yet."""
+    newest = newest_version(spark, store)
+    return spark.read.parquet(f"{store}/version={newest}") if newest else None
+
+
+def append_new(rows: DataFrame, path: str, keys: dict[str, Column], id_col: str) -> DataFrame:
+    """Append the rows whose key a stored table lacks, the first of each key, and read the table."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(path)  # a new table is there, but empty
+    table = spark.read.schema(rows.schema).parquet(path)
+    insert_ignore(table, rows, keys, id_col).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: dict[str, Column],
                   id_col: str) -> DataFrame:
     """Rows of ``batch`` to append: the first row (lowest id) of each key, minus keys in target.
@@ -95,13 +121,3 @@ def coalesce_upsert(target: DataFrame, updates: DataFrame, key: str, columns: li
             out.append(F.col(f"t.{c}").alias(c))
     return joined.select(*out)
 
-
-def delete_ids(target: DataFrame, removed: DataFrame, id_col: str) -> DataFrame:
-    """Target without the ids listed in ``removed``."""
-    return target.join(removed.select(id_col), id_col, "left_anti")
-
-
-def write_per_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (one city, file or day at a time)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))

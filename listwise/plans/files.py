@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import pct_half_up
 from ..operators.ordering import ranked_within
-from ..operators.writes import coalesce_upsert
+from ..operators.writes import coalesce_upsert, replace_stored
+from ..session import run_folder
 from ..sources.tables import read_table
 
 MAX_FOLDER_DEPTH = 10
@@ -109,9 +110,11 @@ def dispatch_plan(drive: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def file_dispatch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load decision for each live drive CSV file."""
-    return dispatch_plan(read_table(spark, base_dir, "drive_files"),
-                         read_table(spark, base_dir, "load_registry"))
+    """Load decision for each live drive CSV file; the registry's next version has the dispatched files as PENDING."""
+    registry = read_table(spark, base_dir, "load_registry")
+    plan = dispatch_plan(read_table(spark, base_dir, "drive_files"), registry)
+    replace_stored(registry_after_dispatch(registry, plan), f"{run_folder(spark, 'dispatch')}/registry")
+    return plan
 
 
 FILE_DISPATCH_PLAN_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.numbers import mean_half_up
 from ..functions.text import contains_ci, is_null_or_empty
 from ..operators.dedupe import as_stored, later_copies
+from ..session import run_folder
 from ..sources.tables import read_table
 
 PHONE_COLUMNS = ("phone_no_1", "phone_no_2", "phone_no_3", "virtual_phone_no", "whatsapp_no")
@@ -64,7 +65,8 @@ def is_incomplete_for_export() -> Column:
 
 
 def item_incomplete_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Incomplete item listings as the export lists them."""
+    """Incomplete item listings; the whole rows are written as CSV."""
+    export_incomplete_items(_items(spark, base_dir), f"{run_folder(spark, 'incomplete-items')}/csv")
     return _items(spark, base_dir).where(is_incomplete_for_export()).select(
         "id", "name", "category", "sub_category", "city", "area", "address")
 
@@ -79,10 +81,9 @@ where coalesce(name, '') = '' or coalesce(category, '') = '' or coalesce(sub_cat
 """
 
 
-def export_incomplete_items(spark: SparkSession, base_dir: str, out_path: str) -> None:
+def export_incomplete_items(items: DataFrame, out_path: str) -> None:
     """Write the incomplete item listings, every item column, as CSV with a header row."""
-    rows = _items(spark, base_dir).where(is_incomplete_for_export())
-    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
+    items.where(is_incomplete_for_export()).write.option("header", True).option("escape", '"').csv(out_path)
 
 
 def listing_search(spark: SparkSession, base_dir: str, q: str = "tiffin") -> DataFrame:

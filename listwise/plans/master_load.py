@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ..functions.normalize import decimal_text
 from ..functions.text import is_null_or_empty, py_strip
 from ..operators.ordering import top_k
-from ..operators.writes import upsert_first_last
+from ..operators.writes import replace_stored, stored_table, upsert_first_last
+from ..session import run_folder
 from ..sources.tables import read_table
 
 MASTER_COLUMNS = ("global_business_id", "business_id", "business_name", "business_category",
@@ -60,9 +61,16 @@ def upsert_into(existing: DataFrame, feed: DataFrame) -> DataFrame:
     return merged.select(*MASTER_COLUMNS, F.lit("CSV").alias("data_source"))
 
 
+def load_master(feed: DataFrame, store: str) -> DataFrame:
+    """Load CSV rows into a stored master table and read it; ``reports`` gets a row about the load."""
+    stored = stored_table(feed.sparkSession, f"{store}/master")
+    load_report(feed).withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/reports")
+    return replace_stored(master_upsert(feed) if stored is None else upsert_into(stored, feed), f"{store}/master")
+
+
 def master_csv_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The master table built from the master CSV rows."""
-    return master_upsert(read_table(spark, base_dir, "master_feed"))
+    """The master table after all master CSV rows were loaded into a new store."""
+    return load_master(read_table(spark, base_dir, "master_feed"), run_folder(spark, "master-load"))
 
 
 def _present(c: str):

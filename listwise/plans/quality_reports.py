@@ -14,6 +14,8 @@ from ..functions.normalize import StateNames, trailing_state
 from ..functions.numbers import pct_half_up
 from ..functions.text import py_strip
 from ..operators.ordering import offset_page, top_k
+from ..operators.writes import replace_stored
+from ..session import run_folder
 from ..sources.tables import read_states, read_table
 from . import quality_sync, tiers
 
@@ -170,16 +172,17 @@ def duplicate_audit(master: DataFrame, k: int = 30) -> DataFrame:
         *keys, F.col("copies").cast("bigint"), "ids", F.col("all_groups").cast("bigint"), "all_extra")
 
 
-def duplicate_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Master-tier audit of exact duplicate groups."""
-    return duplicate_audit(_master(spark, base_dir))
+def write_audit_reports(master: DataFrame, out_dir: str) -> None:
+    """Write the duplicate audit and the multi-city report of one master tier."""
+    duplicate_audit(master).write.parquet(f"{out_dir}/duplicate_audit")
+    multi_city_report(master).write.parquet(f"{out_dir}/multi_city_businesses")
 
 
-def write_audit_reports(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the duplicate audit and the multi-city report from one master-tier snapshot."""
-    master = _master(spark, base_dir).checkpoint(eager=True)
-    duplicate_audit(master).write.mode("overwrite").parquet(f"{out_dir}/duplicate_audit")
-    multi_city_report(master).write.mode("overwrite").parquet(f"{out_dir}/multi_city_businesses")
+def duplicate_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master-tier audit of exact duplicate groups; the multi-city report is written beside it."""
+    out_dir = run_folder(spark, "master-audit")
+    write_audit_reports(_master(spark, base_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/duplicate_audit")
 
 
 def summary_by_state_category(raw: DataFrame) -> DataFrame:
@@ -188,8 +191,8 @@ def summary_by_state_category(raw: DataFrame) -> DataFrame:
 
 
 def dashboard_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The dashboard summary rebuilt from the raw tier."""
-    return summary_by_state_category(tiers.raw_tier_job(spark, base_dir))
+    """The dashboard summary rebuilt from the raw tier; readers see the old one until the new one is whole."""
+    return replace_stored(summary_by_state_category(tiers.raw_tier_job(spark, base_dir)), f"{run_folder(spark, 'dashboard-summary')}/summary")
 
 
 def watermark_resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,5 +273,5 @@ def repair_city_state(clean: DataFrame, states: StateNames) -> DataFrame:
 
 
 def repair_city_state_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean tier after the city/state repair."""
-    return repair_city_state(_clean(spark, base_dir), read_states(spark, base_dir))
+    """The clean tier after the city/state repair, stored as its next version."""
+    return replace_stored(repair_city_state(_clean(spark, base_dir), read_states(spark, base_dir)), f"{run_folder(spark, 'clean-repair')}/clean")

@@ -15,6 +15,7 @@ from ..functions.numbers import pct_half_up
 from ..functions.text import is_blank, py_strip
 from ..operators.dedupe import (as_stored, coalesced, duplicate_counts, duplicate_groups,
                                 later_copies)
+from ..session import run_folder
 from ..sources.tables import read_states, read_table
 
 FOUR_KEYS = ("name", "phone_number", "city", "address")
@@ -222,9 +223,7 @@ select raw_id, keep_id from (
 def dedupe_within_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows to delete: later copies inside each city (NULL city = '') on name, phone, address.
 
-    The city is the leading key part, so the work is partitioned by city through the
-    shuffle; ``listwise.operators.tiers_write.delete_per_city`` rewrites the raw tier one
-    city partition at a time.
+    ``raw_repair.rewrite_raw_tier`` takes these keys to delete the rows from a stored tier.
     """
     keys = {"city": F.coalesce(F.col("city"), F.lit("")),
             **coalesced("name", "phone_number", "address")}
@@ -387,11 +386,11 @@ def record_contract(feed: DataFrame) -> DataFrame:
 
 
 def record_contract_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feed row judged under the typed record contract."""
-    return record_contract(_feed(spark, base_dir))
+    """Every feed row judged under the typed record contract, rejects stored apart from accepted rows."""
+    return split_records(record_contract(_feed(spark, base_dir)), f"{run_folder(spark, 'record-contract')}/records")
 
 
-def write_record_split(records: DataFrame, accepted_path: str, rejects_path: str) -> None:
-    """Write accepted records and rejects (with their errors) to separate outputs."""
-    records.where("accepted").drop("errors").write.mode("overwrite").parquet(accepted_path)
-    records.where("not accepted").write.mode("overwrite").parquet(rejects_path)
+def split_records(records: DataFrame, path: str) -> DataFrame:
+    """Write accepted records and rejects (with their errors) to folders of their own, and read both."""
+    records.write.partitionBy("accepted").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
