@@ -62,6 +62,16 @@ def stored_table(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store}/version={newest}") if newest else None
 
 
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that earlier runs have appended to, None before the first one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def append_new(rows: DataFrame, path: str, keys: dict[str, Column], id_col: str) -> DataFrame:
     """Append the rows whose key a stored table lacks, the first of each key, and read the table."""
     spark = rows.sparkSession

@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from ..functions.normalize import StateNames, digits_only, extract_state_from_city, normalize_phone
 from ..functions.text import py_strip
 from ..operators.dedupe import first_per_key, flag_later
-from ..operators.writes import insert_ignore, materialize
+from ..operators.writes import existing_table, insert_ignore, materialize
+from ..session import run_folder
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
 PLACEHOLDERS = ("n/a", "none", "null", "placeholder", "unknown")
+PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "reviews_count", "reviews_average", "category",
+                 "subcategory", "city", "state", "area")
 STRICT_REQUIRED = ("name", "address", "category", "city", "state", "phone_number")
 DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
@@ -98,7 +101,7 @@ def _prefix_repeats(checked: DataFrame) -> DataFrame:
 
 
 def phase_strict_statuses(feed: DataFrame) -> DataFrame:
-    checked = materialize(_checks(spread_for_cpu(feed), city_first=False))
+    checked = materialize(_checks(spread_for_cpu(feed.select(*PHASE_COLUMNS)), city_first=False))
     dups = _prefix_repeats(checked)
     flagged = checked.join(dups, "raw_id", "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))
     return _status(flagged, "_dup")
@@ -106,7 +109,7 @@ def phase_strict_statuses(feed: DataFrame) -> DataFrame:
 
 def phase_validate_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict validation status of every feed row."""
-    st = phase_strict_statuses(read_table(spark, base_dir, "feed_listings"))
+    st = spark.read.parquet(f"{stored_phase(spark, base_dir)}/validation")
     return st.select("raw_id", "validation_status", "missing_fields", "invalid_format_fields")
 
 
@@ -123,7 +126,7 @@ def repaired_city_state(feed: DataFrame, states: StateNames) -> DataFrame:
 
 
 def phase_city_first_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
-    repaired = repaired_city_state(spread_for_cpu(feed), states)
+    repaired = repaired_city_state(spread_for_cpu(feed.select(*PHASE_COLUMNS)), states)
     checked = materialize(_checks(repaired, city_first=True).withColumn("_phone", normalize_phone("phone_number")))
     keys = {"name": F.col("name"), "phone": F.col("_phone"), "city": F.col("city"), "address": F.col("address")}
     passing = flag_later(checked.where("_passes").select("raw_id", *[c.alias(k) for k, c in keys.items()]),
@@ -134,7 +137,7 @@ def phase_city_first_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
 
 def phase_validate_city_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """City-first validation status of every feed row, with the repaired city and state."""
-    st = phase_city_first_statuses(read_table(spark, base_dir, "feed_listings"), read_states(spark, base_dir))
+    st = spark.read.parquet(f"{stored_phase(spark, base_dir, read_states(spark, base_dir))}/validation")
     return st.select("raw_id", "city", "state", "validation_status", "missing_fields", "invalid_format_fields")
 
 
@@ -147,10 +150,6 @@ def pending_rows(feed: DataFrame, validation_tier: DataFrame | None) -> DataFram
     return feed.join(validation_tier.select("raw_id"), "raw_id", "left_anti")
 
 
-PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "reviews_count", "reviews_average", "category",
-                 "subcategory", "city", "state", "area")
-
-
 def phase_business_key() -> dict[str, Column]:
     """The start of name, city and address and the phone number, whatever their case and trailing spaces."""
     part = lambda c, n: F.rtrim(F.lower(F.left(F.coalesce(F.col(c), F.lit("")), F.lit(n))))
@@ -169,7 +168,7 @@ def phase_clean_rows(statuses: DataFrame) -> DataFrame:
 
 def phase_clean_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean tier as one full run of the phase job fills it."""
-    return phase_clean_rows(phase_strict_statuses(read_table(spark, base_dir, "feed_listings")))
+    return spark.read.parquet(f"{stored_phase(spark, base_dir)}/clean")
 
 
 def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: DataFrame | None,
@@ -180,10 +179,28 @@ def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: Da
     """
     st = phase_city_first_statuses(feed, states) if states is not None else phase_strict_statuses(feed)
     st = pending_rows(st, validation_tier)
-    validation_rows = st.select("raw_id", "validation_status", "missing_fields", "invalid_format_fields",
+    validation_rows = st.select("raw_id", "city", "state", "validation_status", "missing_fields", "invalid_format_fields",
                                 F.when(F.col("validation_status") == "STRUCTURED", "CLEANED")
                                 .otherwise("NOT_STARTED").alias("cleaning_status"))
     candidates = phase_clean_rows(st)
     if clean_tier is not None:
         candidates = candidates.join(clean_tier.select("raw_id"), "raw_id", "left_anti").select(*PHASE_COLUMNS)
     return validation_rows, insert_ignore(clean_tier, candidates, phase_business_key(), "raw_id")
+
+
+def store_phase(feed: DataFrame, store: str, states: StateNames | None = None) -> None:
+    """One phase run over the tiers ``clean`` and ``validation`` in a folder.
+
+    Only rows that the validation tier lacks enter. It is written last, so a run that stopped halfway can be repeated.
+    """
+    tiers = (existing_table(feed.sparkSession, f"{store}/{tier}") for tier in ("validation", "clean"))
+    validation_rows, clean_rows = run_phase(feed, *tiers, states)
+    clean_rows.write.mode("append").parquet(f"{store}/clean")
+    validation_rows.write.mode("append").parquet(f"{store}/validation")
+
+
+def stored_phase(spark: SparkSession, base_dir: str, states: StateNames | None = None) -> str:
+    """A new folder with the tiers of one run over the whole feed; with ``states`` city and state are repaired first."""
+    store = run_folder(spark, "phase")
+    store_phase(read_table(spark, base_dir, "feed_listings"), store, states)
+    return store

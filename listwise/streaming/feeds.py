@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.normalize import StateNames
 from ..operators.dedupe import first_per_key
+from ..operators.writes import existing_table
 from ..plans.tiers import raw_rows
 from ..session import run_folder
 from ..sources.tables import read_states, table_stream
@@ -86,13 +86,8 @@ REGISTRY_SCHEMA = T.StructType([
 
 def _existing(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Stored rows of earlier batches (a re-run batch never sees its own partial output)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    return df.where(F.col("batch_id") != batch_id)
+    df = existing_table(spark, path)
+    return None if df is None else df.where(F.col("batch_id") != batch_id)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, states: StateNames, raw_path: str,

@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from listwise.plans import phase
-from listwise.sources.tables import read_table
+from listwise.sources.tables import read_states, read_table
 
 
 def test_strict_duplicates_begin_like_the_address(spark, sf001):
@@ -23,14 +24,20 @@ def test_strict_duplicates_begin_like_the_address(spark, sf001):
     assert expected == {i: statuses[i] for i in expected}
 
 
-def test_two_runs_give_the_tiers_of_one(spark, sf001):
-    feed = read_table(spark, sf001, "feed_listings")
-    first, clean = phase.run_phase(feed.where("raw_id <= 7000"), None, None)
-    first, clean = first.cache(), clean.cache()
-    second, added = phase.run_phase(feed, first, clean)
-    both = {r["raw_id"]: r["validation_status"] for r in first.union(second).collect()}
-    assert both == {r["raw_id"]: r["validation_status"] for r in phase.phase_validate_strict(spark, sf001).collect()}
-    assert added.count() > 0 and sorted(clean.union(added).collect()) == sorted(phase.phase_clean_tier(spark, sf001).collect())
+@pytest.mark.parametrize("city_first", [False, True])
+def test_several_runs_give_the_tiers_of_one(spark, sf001, tmp_path, city_first):
+    feed, states = read_table(spark, sf001, "feed_listings"), read_states(spark, sf001) if city_first else None
+    tiers = lambda store: [sorted(map(repr, spark.read.parquet(f"{store}/{tier}").collect())) for tier in ("validation", "clean")]
+    phase.store_phase(feed.where("raw_id <= 7000"), f"{tmp_path}/store", states)
+    first = tiers(f"{tmp_path}/store")
+    # A run that stopped after the clean tier was written.
+    stored = [spark.read.parquet(f"{tmp_path}/store/{tier}") for tier in ("validation", "clean")]
+    phase.run_phase(feed, *stored, states)[1].write.mode("append").parquet(f"{tmp_path}/store/clean")
+    for _ in range(2):
+        phase.store_phase(feed, f"{tmp_path}/store", states)
+    both = tiers(f"{tmp_path}/store")
+    assert both == tiers(phase.stored_phase(spark, sf001, states))
+    assert all(set(a) < set(b) for a, b in zip(first, both))
 
 
 def test_phase_clean_tier_holds_each_business_once(spark, sf001):
