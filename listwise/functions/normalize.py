@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import spread_for_cpu
-from .text import EMPTY_SENTINELS, clean_text_columns, col_of, py_strip
+from .text import EMPTY_SENTINELS, PY_SPACE_CLASS, clean_text_columns, col_of, py_strip
 
 # The lookup dimension is promised to be fixed-size; this bound is checked before it is
 # turned into literals so a wrong input fails loudly instead of bloating every task.
@@ -60,10 +60,10 @@ def first_float(c: Column | str) -> Column:
 
 def is_numerical_address(c: Column | str) -> Column:
     """Address that is only digits once white space and '-' are removed, and longer than 3."""
-    s = F.regexp_replace(py_strip(F.coalesce(col_of(c), F.lit(""))),
-                         "[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
-                         "\\x{202F}\\x{205F}\\x{3000}\\x1C-\\x1F-]", "")
-    return s.rlike("^[0-9]{4,}$")
+    c = F.coalesce(col_of(c), F.lit(""))
+    ignored = PY_SPACE_CLASS[:-1] + "-]"
+    # Most addresses have a letter soon, and are then not rewritten.
+    return ~c.rlike(f"[^0-9{ignored[1:]}") & F.regexp_replace(c, ignored, "").rlike("^[0-9]{4,}$")
 
 
 def decimal_text(c: Column | str) -> Column:
@@ -184,13 +184,13 @@ def extract_state_from_city(city: Column | str, state: Column | str, states: Sta
     s = py_strip(F.coalesce(col_of(state), F.lit("")))
     eligible = (s == "unknown") if only_unknown else ((F.lower(s) == "unknown") | (s == ""))
     eligible = eligible & (c != "")
-    hit = trailing_state(c, states.full_names)
-    moved = eligible & hit.isNotNull()
+    hit = F.when(eligible, trailing_state(c, states.full_names))
+    moved = hit.isNotNull()
     new_state = hit["name"] if keep_old_name else hit["state"]
     return F.struct(
         F.when(moved, cut_suffix(c, hit["name"])).otherwise(c).alias("city_out"),
         F.when(moved, new_state).otherwise(s).alias("state_out"),
-        F.coalesce(moved, F.lit(False)).alias("moved"),
+        moved.alias("moved"),
     )
 
 

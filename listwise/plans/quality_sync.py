@@ -2,11 +2,13 @@
 
 A store is a folder with these Parquet tables; every run adds one ``batch=<highest raw_id>`` part:
 
-signatures  signatures seen so far, which tell duplicates in later batches
-clean       one row per business key, whatever its status
-master      the first VALID row of each business key
-audit       rows found to be duplicates
-log         one row per batch: its counts and highest raw_id, written last
+signatures    signatures seen so far with their first rows, which tell duplicates in later batches
+tiers/clean   one row per business key, whatever its status
+tiers/master  the first VALID row of each business key
+tiers/audit   rows found to be duplicates
+log           one row per batch: its counts and highest raw_id, written last
+
+Which rows go where is found on their ids and key digests alone; whole rows are shuffled once, to be written.
 
 Rows above the log's highest raw_id are the next batch. A run that stopped before its log row is
 repeated and overwrites its own parts; parts without a log row are never read.
@@ -18,17 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import StateNames
-from ..operators.writes import insert_ignore, materialize
+from ..operators.dedupe import key_digest
+from ..operators.writes import staged
 from ..session import run_folder
 from ..sources.tables import read_states, read_table
-from .tiers import CLEAN_COLUMNS, MASTER_COLUMNS, business_key, quality_statuses
+from .tiers import CLEAN_COLUMNS, MASTER_COLUMNS, business_key, first_of_signature, normalized_rows, with_statuses
 
 LOG_SCHEMA = ("total_processed long, missing_count long, valid_count long, duplicate_count long, cleaned_count long, "
               "last_id long, batch long")
 TIER_SCHEMA = ", ".join(f"{c} {'long' if c == 'raw_id' else 'int' if c == 'reviews_count' else 'double' if c == 'reviews_avg' else 'string'}"
                         for c in CLEAN_COLUMNS) + ", batch long"
-SCHEMAS = {"log": LOG_SCHEMA, "signatures": "signature_hash string, batch long", "clean": TIER_SCHEMA,
-           "master": TIER_SCHEMA, "audit": TIER_SCHEMA}
+SCHEMAS = {"log": LOG_SCHEMA, "signatures": "signature_hash string, first_id long, batch long", "tiers": TIER_SCHEMA + ", tier string"}
 
 
 def stored(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -37,38 +39,50 @@ def stored(spark: SparkSession, store: str, table: str) -> DataFrame:
         .parquet(f"{store}/{name}*")
     if table == "log":
         return read("log")
-    return read(table).join(F.broadcast(read("log").select("batch")), "batch", "left_semi")
+    rows = read(table) if table in SCHEMAS else read("tiers").where(F.col("tier") == table).drop("tier")
+    return rows.join(F.broadcast(read("log").select("batch")), "batch", "left_semi")
+
+
+def new_in_tiers(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
+    """The raw_id and tier of each row to add: the first of every business key that the stored tier lacks."""
+    valid_id = F.when(F.col("validation_status") == "VALID", F.col("raw_id"))
+    firsts = keys.groupBy("business").agg(F.min("raw_id").alias("clean"), F.min(valid_id).alias("master"))
+    for tier in ("clean", "master"):
+        known = stored(spark, store, tier).select(key_digest(business_key()).alias("business"), F.lit(True).alias(f"in_{tier}"))
+        firsts = firsts.join(known, "business", "left")
+    return firsts.select(F.explode(F.array(*[
+        F.struct(F.when(F.col(f"in_{tier}").isNull(), F.col(tier)).alias("raw_id"), F.lit(tier).alias("tier"))
+        for tier in ("clean", "master")])).alias("new")).select("new.*").where("raw_id IS NOT NULL")
 
 
 def sync_quality(feed: DataFrame, states: StateNames, store: str) -> int | None:
     """Run one batch: all rows above the stored watermark. Returns its highest raw_id, if there is any."""
     spark = feed.sparkSession
     for table, schema in SCHEMAS.items():  # tables of a new store are there, but empty
-        spark.createDataFrame([], schema).drop("batch").write.mode("ignore").parquet(f"{store}/{table}/batch=-1")
+        partition = "batch=-1/tier=none" if table == "tiers" else "batch=-1"
+        spark.createDataFrame([], schema).drop("batch", "tier").write.mode("ignore").parquet(f"{store}/{table}/{partition}")
     done = stored(spark, store, "log").agg(F.max("last_id")).first()[0]
     batch = feed if done is None else feed.where(F.col("raw_id") > done)
     last = batch.agg(F.max("raw_id")).first()[0]
     if last is None:
         return None
 
-    known = stored(spark, store, "signatures").select("signature_hash", F.lit(True).alias("known"))
-    rows = quality_statuses(batch, states).join(known, "signature_hash", "left")
-    again = F.col("known").isNotNull() & (F.col("validation_status") != "MISSING")
-    rows = materialize(rows.withColumn("validation_status", F.when(again, "DUPLICATE").otherwise(F.col("validation_status")))
-                       .withColumn("cleaning_status", F.when(again, "DUPLICATE_FOUND").otherwise(F.col("cleaning_status")))
-                       .select(*CLEAN_COLUMNS, "known"))
-    status = F.col("validation_status")
+    def write(table: str, part: DataFrame, *partitions: str) -> str:
+        path = f"{store}/{table}/batch={last}"
+        part.write.mode("overwrite").option("compression", "zstd").partitionBy(*partitions).parquet(path)
+        return path
 
-    def write(table: str, part: DataFrame) -> None:
-        part.write.mode("overwrite").parquet(f"{store}/{table}/batch={last}")
+    rows = normalized_rows(batch, states)
+    known = stored(spark, store, "signatures").select("signature_hash")
+    signatures = write("signatures", first_of_signature(rows).join(known, "signature_hash", "left_anti"))
+    statuses = with_statuses(rows, spark.read.schema("signature_hash string, first_id long").parquet(signatures))
+    keys = staged(statuses.select("raw_id", "validation_status", key_digest(business_key()).alias("business")))
+    status = F.col("validation_status")
 
-    write("signatures", rows.where("known IS NULL").select("signature_hash").distinct())
-    rows = rows.drop("known")
-    for table, part in (("clean", rows), ("master", rows.where(status == "VALID"))):
-        write(table, insert_ignore(stored(spark, store, table).drop("batch"), part, business_key(), "raw_id").select(*CLEAN_COLUMNS))
-    write("audit", rows.where(status == "DUPLICATE"))
+    places = new_in_tiers(spark, store, keys).union(keys.where(status == "DUPLICATE").select("raw_id", F.lit("audit")))
+    write("tiers", statuses.join(places, "raw_id"), "tier")
     counts = [F.count_if(status == s).alias(f"{s.lower()}_count") for s in ("MISSING", "VALID", "DUPLICATE")]
-    write("log", rows.agg(F.count(F.lit(1)).alias("total_processed"), *counts, F.count_if(status == "VALID").alias("cleaned_count"),
+    write("log", keys.agg(F.count(F.lit(1)).alias("total_processed"), *counts, F.count_if(status == "VALID").alias("cleaned_count"),
                           F.max("raw_id").alias("last_id")))
     return last
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.normalize import (StateNames, extract_state_from_city, first_float,
                                    first_int, is_numerical_address, normalized_listing_columns)
 from ..functions.text import clean_text, py_strip
-from ..operators.dedupe import first_per_key, flag_later
-from ..operators.writes import materialize
+from ..operators.dedupe import first_per_key
+from ..operators.writes import insert_first, staged
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
 BUSINESS_FIELDS = ("name", "address", "website", "phone_number", "reviews_count",
@@ -92,7 +92,7 @@ def raw_rows(feed: DataFrame, states: StateNames) -> DataFrame:
 
 def raw_tier(feed: DataFrame, states: StateNames) -> DataFrame:
     """Insert-ignore of exact business copies: the lowest raw_id of each row signature."""
-    return first_per_key(raw_rows(feed, states), {"row_signature": F.col("row_signature")})
+    return insert_first(None, staged(raw_rows(feed, states)), {"row_signature": F.col("row_signature")})
 
 
 def business_key(name="name", phone="phone_number", city="city", address="address") -> dict[str, Column]:
@@ -105,44 +105,64 @@ def business_key(name="name", phone="phone_number", city="city", address="addres
     }
 
 
-def _listed(pairs: list[tuple[Column, str]]) -> Column:
-    return F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in pairs]),
-                    lambda x: x.isNotNull())
+def listed(*problems: tuple[Column, str]) -> Column:
+    """The names whose condition holds, joined by ',', or NULL if there is none."""
+    names = F.concat_ws(",", *[F.when(condition, F.lit(name)) for condition, name in problems])
+    return F.when(names != "", names)
 
 
-def quality_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
-    """Every feed row, normalised, with its signature, problem lists and quality status.
+def signature() -> Column:
+    """Rows with the same phone, name, address and city have the same signature."""
+    return F.md5(F.concat_ws("|", F.col("phone_number"), F.lower("name"), F.lower("address"), F.lower("city")))
+
+
+def with_problems(rows: DataFrame) -> DataFrame:
+    """Add the problem lists to normalised rows.
 
     missing: mandatory fields that are ''. invalid: phone not 8-18 digits, numeric-junk
-    address, website without a dot. Status precedence MISSING > DUPLICATE > INVALID > VALID,
-    DUPLICATE meaning a lower raw_id has the same signature (phone|name|address|city).
+    address, website without a dot.
     """
-    norm = normalized_listing_columns(feed, states)
-    sig = F.md5(F.concat_ws("|", F.col("phone_number"), F.lower("name"), F.lower("address"),
-                            F.lower("city")))
-    with_lists = norm.select(
-        "*", sig.alias("signature_hash"),
-        _listed([(F.col(f) == "", f) for f in MANDATORY_FIELDS]).alias("missing"),
-        _listed([((F.col("phone_number") != "") & ~F.col("phone_number").rlike("^[0-9]{8,18}$"), "phone_number"),
-                 (is_numerical_address("address"), "address"),
-                 ((F.col("website") != "") & ~F.col("website").contains("."), "website")]).alias("invalid"),
-    )
-    flagged = flag_later(materialize(with_lists), {"sig": F.col("signature_hash")}, flag="is_dup")
-    status = (F.when(F.size("missing") > 0, "MISSING")
-              .when(F.col("is_dup"), "DUPLICATE")
-              .when(F.size("invalid") > 0, "INVALID")
+    return rows.withColumns({
+        "missing_fields": listed(*[(F.col(f) == "", f) for f in MANDATORY_FIELDS]),
+        "invalid_format_fields": listed(((F.col("phone_number") != "") & ~F.col("phone_number").rlike("^[0-9]{8,18}$"), "phone_number"),
+                                        (is_numerical_address("address"), "address"),
+                                        ((F.col("website") != "") & ~F.col("website").contains("."), "website"))})
+
+
+def normalized_rows(feed: DataFrame, states: StateNames) -> DataFrame:
+    """Every feed row, normalised and stored once, as several steps read it."""
+    return staged(normalized_listing_columns(feed, states).withColumnRenamed("reviews_average", "reviews_avg"))
+
+
+def with_statuses(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Normalised rows with their signature, problem lists and quality status; ``firsts`` has the ``first_id`` of each signature.
+
+    Status precedence MISSING > DUPLICATE > INVALID > VALID. The join is on the unique raw_id, so a
+    signature that many rows share is spread like any other.
+    """
+    flagged = with_problems(rows).join(firsts.select(F.col("first_id").alias("raw_id"), F.lit(True).alias("is_first")), "raw_id", "left")
+    status = (F.when(F.col("missing_fields").isNotNull(), "MISSING")
+              .when(F.col("is_first").isNull(), "DUPLICATE")
+              .when(F.col("invalid_format_fields").isNotNull(), "INVALID")
               .otherwise("VALID"))
-    out = flagged.withColumn("validation_status", status)
-    return out.select(
-        "raw_id", "signature_hash", "name", "address", "website", "phone_number",
-        "reviews_count", F.col("reviews_average").alias("reviews_avg"), "category", "subcategory",
-        "city", "state", "area", "validation_status",
-        F.when(F.col("validation_status") == "VALID", "CLEANED")
+    return flagged.withColumns({"signature_hash": signature(), "validation_status": status}).withColumn(
+        "cleaning_status", F.when(F.col("validation_status") == "VALID", "CLEANED")
         .when(F.col("validation_status") == "DUPLICATE", "DUPLICATE_FOUND")
-        .otherwise("FAILED_VALIDATION").alias("cleaning_status"),
-        F.when(F.size("missing") > 0, F.array_join("missing", ",")).alias("missing_fields"),
-        F.when(F.size("invalid") > 0, F.array_join("invalid", ",")).alias("invalid_format_fields"),
-    )
+        .otherwise("FAILED_VALIDATION")).select(*CLEAN_COLUMNS)
+
+
+def first_of_signature(rows: DataFrame) -> DataFrame:
+    """The lowest raw_id (``first_id``) of each signature."""
+    return rows.groupBy(signature().alias("signature_hash")).agg(F.min("raw_id").alias("first_id"))
+
+
+def quality_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
+    """Every feed row, normalised, with its signature, problem lists and quality status.
+
+    DUPLICATE means that a lower raw_id has the same signature (phone|name|address|city).
+    """
+    rows = normalized_rows(feed, states)
+    return with_statuses(rows, first_of_signature(rows))
 
 
 CLEAN_COLUMNS = ("raw_id", "signature_hash", "name", "address", "website", "phone_number",

@@ -80,3 +80,22 @@ def test_ranked_within_equals_window(spark):
     glob = {(r["id"], r["rank"]) for r in ranked_within(df, [], [F.asc("v"), F.asc("id")], partitions=5).collect()}
     w2 = Window.orderBy(F.asc("v"), F.asc("id"))
     assert glob == {(r["id"], r["rank"]) for r in df.select("id", F.row_number().over(w2).alias("rank")).collect()}
+
+
+def test_first_rows_are_found_on_ids_and_digests(spark):
+    """Whole rows are neither sorted nor folded to find the first of each key."""
+    from listwise.operators.writes import insert_first
+    rows = [(1, "a", "b c"), (2, "a b", "c"), (3, "a", "b c"), (4, None, "x"), (5, None, "x"), (6, "", "x"), (7, "old", "x")]
+    batch = spark.createDataFrame(rows, "raw_id long, name string, phone string")
+    target = spark.createDataFrame([("old", "x")], "name string, phone string")
+    first = insert_first(target, batch, as_stored("name", "phone"))
+    assert sorted(r["raw_id"] for r in first.collect()) == [1, 2, 4, 6]
+    assert "SortAggregate" not in first._jdf.queryExecution().toString()
+
+
+def test_strip_and_collapse_follow_python(spark):
+    from listwise.functions.text import PY_SPACES, collapse_space, py_strip
+    assert set(PY_SPACES) == {chr(i) for i in range(0x11000) if chr(i).isspace()}
+    texts = ["", " ", " a  b ", "a b", "\u3000a\xa0b\n", "\u200ba\u200b ", "a\tb", "\x1c\U0001F600 \r\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", py_strip("t").alias("s"), collapse_space("t").alias("c"))
+    assert [(r["s"], r["c"]) for r in df.collect()] == [(t.strip(), " ".join(t.split())) for t in texts]

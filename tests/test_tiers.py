@@ -37,6 +37,13 @@ def test_reports_read_the_stored_tiers(spark, sf001):
     assert len({path for key, path in quality_sync._STORES.items() if key[1] == sf001}) == 1
 
 
+def test_tiers_are_filled_without_folding_whole_rows(spark, sf001):
+    feed, states = read_table(spark, sf001, "feed_listings"), read_states(spark, sf001)
+    for rows in (tiers.raw_tier(feed, states), tiers.quality_statuses(feed, states)):
+        plan = rows._jdf.queryExecution().toString()
+        assert "SortAggregate" not in plan and "Scan ExistingRDD" not in plan
+
+
 def test_raw_tier_is_repaired_once(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "feed_listings")
     feed.write.parquet(f"{tmp_path}/version=1")
