@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import StateNames, digits_only, extract_state_from_city, normalize_phone
 from ..functions.text import py_strip
-from ..operators.dedupe import first_per_key, flag_later
-from ..operators.writes import existing_table, insert_ignore, materialize
+from ..operators.dedupe import flag_later, key_digest
+from ..operators.writes import existing_table, insert_first, staged
 from ..session import run_folder
 from ..sources.tables import read_states, read_table, spread_for_cpu
+from .tiers import listed
 
 PLACEHOLDERS = ("n/a", "none", "null", "placeholder", "unknown")
 PHASE_COLUMNS = ("raw_id", "name", "address", "website", "phone_number", "reviews_count", "reviews_average", "category",
@@ -40,10 +41,6 @@ def _is_missing(c: str) -> Column:
     return F.col(c).isNull() | (s == "") | F.lower(s).isin(*PLACEHOLDERS)
 
 
-def _listed(pairs: list[tuple[Column, str]]) -> Column:
-    return F.filter(F.array(*[F.when(cond, F.lit(n)) for cond, n in pairs]), lambda x: x.isNotNull())
-
-
 def _rating_invalid() -> Column:
     t = py_strip(F.col("reviews_average"))
     t = F.when(t.isNull() | (t == ""), F.lit("0")).otherwise(t)
@@ -52,7 +49,7 @@ def _rating_invalid() -> Column:
 
 
 def _checks(df: DataFrame, city_first: bool) -> DataFrame:
-    missing = _listed([(_is_missing(c), c) for c in STRICT_REQUIRED])
+    missing = listed(*[(_is_missing(c), c) for c in STRICT_REQUIRED])
     phone = normalize_phone("phone_number")
     web = F.lower(py_strip(F.col("website")))
     web_present = web.isNotNull() & (web != "")
@@ -64,44 +61,39 @@ def _checks(df: DataFrame, city_first: bool) -> DataFrame:
         addr = py_strip(F.col("address"))
         rules.append((F.coalesce(addr.rlike("^[0-9]+$"), F.lit(False)), "address"))
     rules += [(web_bad, "website"), (_rating_invalid(), "reviews_avg")]
-    invalid = F.when(F.size(missing) == 0, _listed(rules)).otherwise(F.array().cast("array<string>"))
-    return df.withColumn("_missing", missing).withColumn("_invalid", invalid) \
-        .withColumn("_passes", (F.size("_missing") == 0) & (F.size("_invalid") == 0))
+    return df.withColumn("missing_fields", missing) \
+        .withColumn("invalid_format_fields", F.when(F.col("missing_fields").isNull(), listed(*rules))) \
+        .withColumn("_passes", F.col("missing_fields").isNull() & F.col("invalid_format_fields").isNull())
 
 
 def _status(df: DataFrame, dup_col: str) -> DataFrame:
-    status = (F.when(F.size("_missing") > 0, "UNSTRUCTURED")
-              .when(F.size("_invalid") > 0, "INVALID")
-              .when(F.col(dup_col), "DUPLICATE")
-              .otherwise("STRUCTURED"))
-    return df.withColumn("validation_status", status) \
-        .withColumn("missing_fields", F.when(F.size("_missing") > 0, F.array_join("_missing", ","))) \
-        .withColumn("invalid_format_fields", F.when(F.size("_invalid") > 0, F.array_join("_invalid", ",")))
+    return df.withColumn("validation_status", F.when(F.col("missing_fields").isNotNull(), "UNSTRUCTURED")
+                         .when(F.col("invalid_format_fields").isNotNull(), "INVALID")
+                         .when(F.col(dup_col), "DUPLICATE")
+                         .otherwise("STRUCTURED"))
 
 
 def _prefix_repeats(checked: DataFrame) -> DataFrame:
     """Flag passing rows for which a lower passing raw_id has the same name and phone and an
     address starting with this row's address."""
     base = checked.where("_passes").select(
-        "raw_id", py_strip(F.col("name")).alias("_nm"), digits_only("phone_number").alias("_ph"),
-        py_strip(F.col("address")).alias("_ad"))
+        "raw_id", key_digest({"name": py_strip("name"), "phone": digits_only("phone_number")}).alias("_who"), py_strip("address").alias("_ad"))
     # Only names and phones that repeat can hold duplicates, and only beginnings as long as some
     # address of the same name and phone can equal one.
-    lengths = base.groupBy("_nm", "_ph").agg(F.count(F.lit(1)).alias("_n"), F.collect_set(F.length("_ad")).alias("_lengths")) \
-        .where("_n > 1").drop("_n")
-    base = base.join(lengths, ["_nm", "_ph"])
-    prefixes = base.select(
-        "raw_id", "_nm", "_ph",
-        F.explode(F.transform(F.filter("_lengths", lambda n: n <= F.length("_ad")),
-                              lambda n: F.md5(F.left(F.col("_ad"), n)))).alias("_pfx"))
-    owners = prefixes.groupBy("_nm", "_ph", "_pfx").agg(F.min("raw_id").alias("_first"))
-    probe = base.select("raw_id", "_nm", "_ph", F.md5(F.col("_ad")).alias("_pfx"))
-    hits = probe.join(owners, ["_nm", "_ph", "_pfx"], "inner").where(F.col("_first") < F.col("raw_id"))
-    return hits.select("raw_id").withColumn("_dup", F.lit(True))
+    repeated = base.groupBy("_who").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_who")
+    base = staged(base.join(repeated, "_who", "left_semi"))
+    lengths = base.select("_who", F.length("_ad").alias("_length")).distinct().groupBy("_who").agg(F.collect_list("_length").alias("_lengths"))
+    prefixes = base.join(lengths, "_who").select(
+        "raw_id", "_who", F.explode(F.filter("_lengths", lambda n: n <= F.length("_ad"))).alias("_n"), "_ad") \
+        .select("raw_id", "_who", F.unhex(F.md5(F.left("_ad", F.col("_n")))).alias("_pfx"))
+    owners = prefixes.groupBy("_who", "_pfx").agg(F.min("raw_id").alias("_first"))
+    probe = base.select("raw_id", "_who", F.unhex(F.md5("_ad")).alias("_pfx"))
+    hits = probe.join(owners, ["_who", "_pfx"], "inner").where(F.col("_first") < F.col("raw_id"))
+    return staged(hits.select("raw_id", F.lit(True).alias("_dup")))
 
 
 def phase_strict_statuses(feed: DataFrame) -> DataFrame:
-    checked = materialize(_checks(spread_for_cpu(feed.select(*PHASE_COLUMNS)), city_first=False))
+    checked = staged(_checks(spread_for_cpu(feed.select(*PHASE_COLUMNS)), city_first=False))
     dups = _prefix_repeats(checked)
     flagged = checked.join(dups, "raw_id", "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))
     return _status(flagged, "_dup")
@@ -127,7 +119,7 @@ def repaired_city_state(feed: DataFrame, states: StateNames) -> DataFrame:
 
 def phase_city_first_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
     repaired = repaired_city_state(spread_for_cpu(feed.select(*PHASE_COLUMNS)), states)
-    checked = materialize(_checks(repaired, city_first=True).withColumn("_phone", normalize_phone("phone_number")))
+    checked = staged(_checks(repaired, city_first=True).withColumn("_phone", normalize_phone("phone_number")))
     keys = {"name": F.col("name"), "phone": F.col("_phone"), "city": F.col("city"), "address": F.col("address")}
     passing = flag_later(checked.where("_passes").select("raw_id", *[c.alias(k) for k, c in keys.items()]),
                          {k: F.col(k) for k in keys}, flag="_dup").select("raw_id", "_dup")
@@ -163,7 +155,7 @@ def phase_clean_rows(statuses: DataFrame) -> DataFrame:
     rows = statuses.where("validation_status = 'STRUCTURED'").select(*PHASE_COLUMNS) \
         .withColumns({"name": py_strip(F.col("name")), "address": py_strip(F.col("address")), "phone_number": digits_only("phone_number"),
                       "website": F.when(F.col("website") != "", site)})
-    return first_per_key(rows, phase_business_key()).select(*PHASE_COLUMNS)
+    return insert_first(None, rows, phase_business_key()).select(*PHASE_COLUMNS)
 
 
 def phase_clean_tier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +177,7 @@ def run_phase(feed: DataFrame, validation_tier: DataFrame | None, clean_tier: Da
     candidates = phase_clean_rows(st)
     if clean_tier is not None:
         candidates = candidates.join(clean_tier.select("raw_id"), "raw_id", "left_anti").select(*PHASE_COLUMNS)
-    return validation_rows, insert_ignore(clean_tier, candidates, phase_business_key(), "raw_id")
+    return validation_rows, insert_first(clean_tier, candidates, phase_business_key()) if clean_tier is not None else candidates
 
 
 def store_phase(feed: DataFrame, store: str, states: StateNames | None = None) -> None:

@@ -45,3 +45,8 @@ def test_phase_clean_tier_holds_each_business_once(spark, sf001):
     key = [F.rtrim(F.lower(F.left(c, F.lit(n)))) for c, n in (("name", 100), ("phone_number", 99), ("city", 50), ("address", 100))]
     assert rows.select(*key).distinct().count() == rows.count() > 0
     assert rows.where("website NOT LIKE 'http%' OR phone_number RLIKE '[^0-9]'").count() == 0
+
+
+def test_clean_rows_are_found_without_folding_whole_rows(spark, sf001):
+    clean = phase.phase_clean_rows(phase.phase_strict_statuses(read_table(spark, sf001, "feed_listings").where("raw_id <= 500")))
+    assert "SortAggregate" not in clean._jdf.queryExecution().toString()
