@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import StateNames
-from ..operators.writes import insert_ignore, materialize, newest_version, write_version
+from ..operators.writes import insert_first, newest_version, staged, write_version
 from ..session import run_folder
 from ..sources.tables import read_states, read_table
 from .phase import PHASE_COLUMNS, phase_business_key, phase_clean_rows, phase_strict_statuses
@@ -55,12 +55,12 @@ def check_again(feed: DataFrame, states: StateNames, store: str) -> None:
     """Check all rows above the watermark by the quality sync's rules and add what the clean tier lacks."""
     spark = feed.sparkSession
     control = read_control(spark, store)
-    checked = materialize(quality_statuses(feed, states).withColumnRenamed("reviews_avg", "reviews_average"))
+    checked = staged(quality_statuses(feed, states).withColumnRenamed("reviews_avg", "reviews_average"))
     new = checked.where(F.col("raw_id") > control["watermark"])
     rows = new.select(*(F.col(c) if c == "raw_id" else F.col(c).cast("string").alias(c) for c in TIER_COLUMNS))
     clean = spark.read.parquet(*control["clean"])
     candidates = rows.join(clean.select("raw_id"), "raw_id", "left_anti").select(*TIER_COLUMNS)
-    added = write_part(insert_ignore(clean, candidates, phase_business_key(), "raw_id"), store, "clean")
+    added = write_part(insert_first(clean, candidates, phase_business_key()), store, "clean")
     statuses = new.select("raw_id", "validation_status")
     if control["statuses"]:
         statuses = spark.read.parquet(control["statuses"]).select("raw_id", "validation_status").union(statuses)
