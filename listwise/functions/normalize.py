@@ -55,7 +55,8 @@ def first_count(c: Column | str) -> Column:
 def first_float(c: Column | str) -> Column:
     """First match of [-+]?[0-9]*[.]?[0-9]+ as a double, else 0.0."""
     run = F.regexp_extract(col_of(c), "[-+]?[0-9]*[.]?[0-9]+", 0)
-    return F.coalesce(run.try_cast("double"), F.lit(0.0))
+    # A failed cast of '' costs more than all else here.
+    return F.coalesce(F.when(run != "", run).try_cast("double"), F.lit(0.0))
 
 
 def is_numerical_address(c: Column | str) -> Column:

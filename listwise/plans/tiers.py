@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import (StateNames, extract_state_from_city, first_float,
                                    first_int, is_numerical_address, normalized_listing_columns)
 from ..functions.text import clean_text, py_strip
-from ..operators.dedupe import first_per_key
+from ..operators.dedupe import first_per_key, key_digest
 from ..operators.writes import insert_first, staged
 from ..sources.tables import read_states, read_table, spread_for_cpu
 
@@ -130,30 +130,42 @@ def with_problems(rows: DataFrame) -> DataFrame:
 
 
 def normalized_rows(feed: DataFrame, states: StateNames) -> DataFrame:
-    """Every feed row, normalised and stored once, as several steps read it."""
-    return staged(normalized_listing_columns(feed, states).withColumnRenamed("reviews_average", "reviews_avg"))
+    """Every feed row, normalised, with its problem lists, signature and ``business`` (the digest of its business key).
 
+    The normalised fields are stored once. The rest is cheap and worked out by the steps that read it, as one
+    expression over everything would be too long for the JVM to compile.
+    """
+    rows = staged(normalized_listing_columns(feed, states).withColumnRenamed("reviews_average", "reviews_avg"))
+    return with_problems(rows).withColumns({"signature_hash": signature(), "business": key_digest(business_key())})
 
-def with_statuses(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Normalised rows with their signature, problem lists and quality status; ``firsts`` has the ``first_id`` of each signature.
 
-    Status precedence MISSING > DUPLICATE > INVALID > VALID. The join is on the unique raw_id, so a
-    signature that many rows share is spread like any other.
-    """
-    flagged = with_problems(rows).join(firsts.select(F.col("first_id").alias("raw_id"), F.lit(True).alias("is_first")), "raw_id", "left")
-    status = (F.when(F.col("missing_fields").isNotNull(), "MISSING")
-              .when(F.col("is_first").isNull(), "DUPLICATE")
-              .when(F.col("invalid_format_fields").isNotNull(), "INVALID")
-              .otherwise("VALID"))
-    return flagged.withColumns({"signature_hash": signature(), "validation_status": status}).withColumn(
+def validation_status(is_first: Column) -> Column:
+    """Status precedence MISSING > DUPLICATE > INVALID > VALID; ``is_first`` tells the first row of each signature."""
+    return (F.when(F.col("missing_fields").isNotNull(), "MISSING")
+            .when(~is_first, "DUPLICATE")
+            .when(F.col("invalid_format_fields").isNotNull(), "INVALID")
+            .otherwise("VALID"))
+
+
+def with_statuses(rows: DataFrame, is_first: Column) -> DataFrame:
+    """Rows of ``normalized_rows`` with both statuses."""
+    return rows.withColumn("validation_status", validation_status(is_first)).withColumn(
         "cleaning_status", F.when(F.col("validation_status") == "VALID", "CLEANED")
         .when(F.col("validation_status") == "DUPLICATE", "DUPLICATE_FOUND")
-        .otherwise("FAILED_VALIDATION")).select(*CLEAN_COLUMNS)
+        .otherwise("FAILED_VALIDATION"))
 
 
 def first_of_signature(rows: DataFrame) -> DataFrame:
     """The lowest raw_id (``first_id``) of each signature."""
-    return rows.groupBy(signature().alias("signature_hash")).agg(F.min("raw_id").alias("first_id"))
+    return rows.groupBy("signature_hash").agg(F.min("raw_id").alias("first_id"))
+
+
+def joined_by_id(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows with what ``marks`` has for their raw_id, if anything.
+
+    Marks grow with the rows, so they are never broadcast. Only they are held in memory; wide rows are not sorted.
+    """
+    return rows.join(marks.hint("shuffle_hash"), "raw_id", "left")
 
 
 def quality_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
@@ -162,7 +174,8 @@ def quality_statuses(feed: DataFrame, states: StateNames) -> DataFrame:
     DUPLICATE means that a lower raw_id has the same signature (phone|name|address|city).
     """
     rows = normalized_rows(feed, states)
-    return with_statuses(rows, first_of_signature(rows))
+    firsts = first_of_signature(rows).select(F.col("first_id").alias("raw_id"), F.lit(True).alias("is_first"))
+    return with_statuses(joined_by_id(rows, firsts), F.col("is_first").isNotNull()).select(*CLEAN_COLUMNS)
 
 
 CLEAN_COLUMNS = ("raw_id", "signature_hash", "name", "address", "website", "phone_number",

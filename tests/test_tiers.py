@@ -44,6 +44,14 @@ def test_tiers_are_filled_without_folding_whole_rows(spark, sf001):
         assert "SortAggregate" not in plan and "Scan ExistingRDD" not in plan
 
 
+def test_rows_are_stored_once_and_their_marks_never_broadcast(spark, sf001, tmp_path):
+    feed, states = read_table(spark, sf001, "feed_listings"), read_states(spark, sf001)
+    quality_sync.sync_quality(feed, states, str(tmp_path))
+    kept = spark.read.parquet(f"{tmp_path}/tiers")
+    assert kept.count() == kept.select("raw_id").distinct().count()
+    assert "BroadcastHashJoin" not in tiers.quality_statuses(feed, states)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_raw_tier_is_repaired_once(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "feed_listings")
     feed.write.parquet(f"{tmp_path}/version=1")
