@@ -67,11 +67,11 @@ def row_signature(df: DataFrame) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def raw_rows(feed: DataFrame, states: StateNames) -> DataFrame:
-    """Raw-tier form of each feed row (before insert-ignore on the signature).
+def raw_fields(feed: DataFrame, states: StateNames) -> DataFrame:
+    """Raw-tier fields of each feed row.
 
     name cleaned; state moved out of the city (both stripped); review numbers parsed;
-    other business fields as read; text cut to 500 characters; row_signature added.
+    other business fields as read; text cut to 500 characters.
     """
     moved = spread_for_cpu(feed).withColumn("_m", extract_state_from_city("city", "state", states))
     shaped = moved.select(
@@ -85,14 +85,20 @@ def raw_rows(feed: DataFrame, states: StateNames) -> DataFrame:
         F.col("_m.state_out").alias("state"),
         "area",
     )
-    cut = shaped.select(*[F.left(F.col(c), F.lit(RAW_TEXT_LIMIT)).alias(c) if c in TEXT_FIELDS
-                          else F.col(c) for c in shaped.columns])
-    return cut.withColumn("row_signature", row_signature(cut))
+    return shaped.select(*[F.left(F.col(c), F.lit(RAW_TEXT_LIMIT)).alias(c) if c in TEXT_FIELDS
+                           else F.col(c) for c in shaped.columns])
+
+
+def raw_rows(feed: DataFrame, states: StateNames) -> DataFrame:
+    """Raw-tier form of each feed row (before insert-ignore on the signature): its fields and their row_signature."""
+    fields = raw_fields(feed, states)
+    return fields.withColumn("row_signature", row_signature(fields))
 
 
 def raw_tier(feed: DataFrame, states: StateNames) -> DataFrame:
     """Insert-ignore of exact business copies: the lowest raw_id of each row signature."""
-    return insert_first(None, staged(raw_rows(feed, states)), {"row_signature": F.col("row_signature")})
+    fields = staged(raw_fields(feed, states))
+    return insert_first(None, fields.withColumn("row_signature", row_signature(fields)), {"row_signature": F.col("row_signature")})
 
 
 def business_key(name="name", phone="phone_number", city="city", address="address") -> dict[str, Column]:

@@ -52,6 +52,11 @@ def test_rows_are_stored_once_and_their_marks_never_broadcast(spark, sf001, tmp_
     assert "BroadcastHashJoin" not in tiers.quality_statuses(feed, states)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_raw_tier_reads_no_stored_signature(spark, sf001):
+    rows = tiers.raw_tier(read_table(spark, sf001, "feed_listings"), read_states(spark, sf001))
+    assert "row_signature" in rows.columns and all("row_signature" not in spark.read.parquet(f).columns for f in rows.inputFiles()[:1])
+
+
 def test_raw_tier_is_repaired_once(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "feed_listings")
     feed.write.parquet(f"{tmp_path}/version=1")
