@@ -37,33 +37,33 @@ DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
 def _is_missing(c: str) -> Column:
-    s = py_strip(F.col(c))
-    return F.col(c).isNull() | (s == "") | F.lower(s).isin(*PLACEHOLDERS)
+    return F.coalesce(F.lower(py_strip(F.col(c))).isin("", *PLACEHOLDERS), F.lit(True))
 
 
-def _rating_invalid() -> Column:
-    t = py_strip(F.col("reviews_average"))
-    t = F.when(t.isNull() | (t == ""), F.lit("0")).otherwise(t)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return v.isNull() | (v < 0) | (v > 5)
+def _rating() -> Column:
+    """The average rating as a number, 0 if it is blank and NULL if it is no number."""
+    t = F.coalesce(F.nullif(py_strip(F.col("reviews_average")), F.lit("")), F.lit("0"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def _checks(df: DataFrame, city_first: bool) -> DataFrame:
     missing = listed(*[(_is_missing(c), c) for c in STRICT_REQUIRED])
-    phone = normalize_phone("phone_number")
-    web = F.lower(py_strip(F.col("website")))
+    # What several rules look at has a column of its own, so that it is worked out once.
+    parsed = {"_digits": normalize_phone("phone_number"), "_site": F.lower(py_strip(F.col("website"))), "_stars": _rating()}
+    web, stars = F.col("_site"), F.col("_stars")
     web_present = web.isNotNull() & (web != "")
     web_bad = web_present & ~web.contains(".")
     if city_first:
         web_bad = web_bad & ~(web.startswith("http://") | web.startswith("https://"))
-    rules = [((F.length(phone) < 10) | (F.length(phone) > 15), "phone_number")]
+    rules = [(~F.length("_digits").between(10, 15), "phone_number")]
     if city_first:
         addr = py_strip(F.col("address"))
         rules.append((F.coalesce(addr.rlike("^[0-9]+$"), F.lit(False)), "address"))
-    rules += [(web_bad, "website"), (_rating_invalid(), "reviews_avg")]
-    return df.withColumn("missing_fields", missing) \
+    rules += [(web_bad, "website"), (stars.isNull() | (stars < 0) | (stars > 5), "reviews_avg")]
+    return df.withColumns(parsed).withColumn("missing_fields", missing) \
         .withColumn("invalid_format_fields", F.when(F.col("missing_fields").isNull(), listed(*rules))) \
-        .withColumn("_passes", F.col("missing_fields").isNull() & F.col("invalid_format_fields").isNull())
+        .withColumn("_passes", F.col("missing_fields").isNull() & F.col("invalid_format_fields").isNull()) \
+        .drop(*parsed)
 
 
 def _status(df: DataFrame, dup_col: str) -> DataFrame:

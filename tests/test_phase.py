@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from listwise.functions.normalize import normalize_phone
 from listwise.plans import phase
 from listwise.sources.tables import read_states, read_table
 
@@ -50,3 +51,9 @@ def test_phase_clean_tier_holds_each_business_once(spark, sf001):
 def test_clean_rows_are_found_without_folding_whole_rows(spark, sf001):
     clean = phase.phase_clean_rows(phase.phase_strict_statuses(read_table(spark, sf001, "feed_listings").where("raw_id <= 500")))
     assert "SortAggregate" not in clean._jdf.queryExecution().toString()
+
+
+def test_a_phone_number_is_parsed_once(spark, sf001):
+    feed = read_table(spark, sf001, "feed_listings")
+    parsings = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("^0+")
+    assert parsings(phase._checks(feed, False).select("invalid_format_fields")) == parsings(feed.select(normalize_phone("phone_number").alias("phone")))
