@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.normalize import StateNames
 from ..session import run_folder
 from ..sources.tables import read_states, read_table
-from .tiers import CLEAN_COLUMNS, MASTER_COLUMNS, first_of_signature, joined_by_id, normalized_rows, validation_status, with_statuses
+from .tiers import (CLEAN_COLUMNS, MASTER_COLUMNS, business_digest, first_of_signature, joined_by_id, normalized_rows, validation_status,
+                    with_problems, with_statuses)
 
 LOG_SCHEMA = ("total_processed long, missing_count long, valid_count long, duplicate_count long, cleaned_count long, "
               "last_id long, batch long")
@@ -33,7 +34,7 @@ TIERS = ("clean", "master", "audit")
 #: What a batch finds out about a row: first of its signature, new in the clean tier, new in the master tier.
 FIRST, CLEAN, MASTER = 1, 2, 4
 SCHEMAS = {"log": LOG_SCHEMA, "signatures": "signature_hash string, first_id long, batch long",
-           "tiers": TIER_SCHEMA + ", business binary, " + ", ".join(f"in_{tier} boolean" for tier in TIERS)}
+           "tiers": TIER_SCHEMA + ", " + ", ".join(f"in_{tier} boolean" for tier in TIERS)}
 
 
 def stored(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -49,7 +50,7 @@ def stored(spark: SparkSession, store: str, table: str) -> DataFrame:
 def new_in_tiers(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
     """The ids of rows to add to either tier (``clean``, ``master``): the first of every business key that the stored tier lacks."""
     valid_id = F.when(F.col("validation_status") == "VALID", F.col("raw_id"))
-    known = stored(spark, store, "tiers").where("in_clean OR in_master").groupBy("business") \
+    known = stored(spark, store, "tiers").where("in_clean OR in_master").groupBy(business_digest().alias("business")) \
         .agg(F.max("in_clean").alias("in_clean"), F.max("in_master").alias("in_master"))
     firsts = keys.groupBy("business").agg(F.min("raw_id").alias("clean"), F.min(valid_id).alias("master")) \
         .join(known.hint("shuffle_hash"), "business", "left")
@@ -77,7 +78,7 @@ def sync_quality(feed: DataFrame, states: StateNames, store: str) -> int | None:
     signatures = write("signatures", first_of_signature(rows).join(known.hint("shuffle_hash"), "signature_hash", "left_anti"))
     firsts = spark.read.schema("first_id long").parquet(signatures).select(F.col("first_id").alias("raw_id"), F.lit(FIRST).alias("mark"))
 
-    keys = joined_by_id(rows.select("raw_id", "business", "missing_fields", "invalid_format_fields"), firsts)
+    keys = joined_by_id(with_problems(rows).select("raw_id", business_digest().alias("business"), "missing_fields", "invalid_format_fields"), firsts)
     new = new_in_tiers(spark, store, keys.withColumn("validation_status", validation_status(F.col("mark").isNotNull())))
     places = new.select(F.inline(F.array(*[F.struct(F.col(tier).alias("raw_id"), F.lit(mark).alias("mark"))
                                            for tier, mark in (("clean", CLEAN), ("master", MASTER))]))).where("raw_id IS NOT NULL")

@@ -123,7 +123,7 @@ def signature() -> Column:
 
 
 def with_problems(rows: DataFrame) -> DataFrame:
-    """Add the problem lists to normalised rows.
+    """Add the problem lists to the rows of ``normalized_rows``.
 
     missing: mandatory fields that are ''. invalid: phone not 8-18 digits, numeric-junk
     address, website without a dot.
@@ -136,13 +136,17 @@ def with_problems(rows: DataFrame) -> DataFrame:
 
 
 def normalized_rows(feed: DataFrame, states: StateNames) -> DataFrame:
-    """Every feed row, normalised, with its problem lists, signature and ``business`` (the digest of its business key).
+    """Every feed row, normalised and stored once.
 
-    The normalised fields are stored once. The rest is cheap and worked out by the steps that read it, as one
-    expression over everything would be too long for the JVM to compile.
+    Problems, signatures and key digests are worked out by the steps that need them: one expression over everything
+    would be too long for the JVM to compile, and digests hardly compress, so that rows are moved without them.
     """
-    rows = staged(normalized_listing_columns(feed, states).withColumnRenamed("reviews_average", "reviews_avg"))
-    return with_problems(rows).withColumns({"signature_hash": signature(), "business": key_digest(business_key())})
+    return staged(normalized_listing_columns(feed, states).withColumnRenamed("reviews_average", "reviews_avg"))
+
+
+def business_digest() -> Column:
+    """A digest of the business key."""
+    return key_digest(business_key())
 
 
 def validation_status(is_first: Column) -> Column:
@@ -154,8 +158,9 @@ def validation_status(is_first: Column) -> Column:
 
 
 def with_statuses(rows: DataFrame, is_first: Column) -> DataFrame:
-    """Rows of ``normalized_rows`` with both statuses."""
-    return rows.withColumn("validation_status", validation_status(is_first)).withColumn(
+    """Rows of ``normalized_rows`` with their signature, problem lists and both statuses."""
+    checked = with_problems(rows).withColumn("signature_hash", signature())
+    return checked.withColumn("validation_status", validation_status(is_first)).withColumn(
         "cleaning_status", F.when(F.col("validation_status") == "VALID", "CLEANED")
         .when(F.col("validation_status") == "DUPLICATE", "DUPLICATE_FOUND")
         .otherwise("FAILED_VALIDATION"))
@@ -163,7 +168,7 @@ def with_statuses(rows: DataFrame, is_first: Column) -> DataFrame:
 
 def first_of_signature(rows: DataFrame) -> DataFrame:
     """The lowest raw_id (``first_id``) of each signature."""
-    return rows.groupBy("signature_hash").agg(F.min("raw_id").alias("first_id"))
+    return rows.groupBy(signature().alias("signature_hash")).agg(F.min("raw_id").alias("first_id"))
 
 
 def joined_by_id(rows: DataFrame, marks: DataFrame) -> DataFrame:

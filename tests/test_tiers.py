@@ -52,6 +52,13 @@ def test_rows_are_stored_once_and_their_marks_never_broadcast(spark, sf001, tmp_
     assert "BroadcastHashJoin" not in tiers.quality_statuses(feed, states)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_move_without_digests(spark, sf001, tmp_path):
+    feed, states = read_table(spark, sf001, "feed_listings"), read_states(spark, sf001)
+    quality_sync.sync_quality(feed, states, str(tmp_path))
+    assert "business" not in spark.read.parquet(f"{tmp_path}/tiers").columns
+    assert not {"business", "signature_hash"} & set(tiers.normalized_rows(feed, states).columns)
+
+
 def test_raw_tier_reads_no_stored_signature(spark, sf001):
     rows = tiers.raw_tier(read_table(spark, sf001, "feed_listings"), read_states(spark, sf001))
     assert "row_signature" in rows.columns and all("row_signature" not in spark.read.parquet(f).columns for f in rows.inputFiles()[:1])
