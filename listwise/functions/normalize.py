@@ -44,7 +44,8 @@ def normalize_website(c: Column | str) -> Column:
 def first_int(c: Column | str) -> Column:
     """First run of ASCII digits as an integer, else 0 ('-5' gives 5, '1,234' gives 1)."""
     run = F.regexp_extract(col_of(c), "[0-9]+", 0)
-    return F.coalesce(run.try_cast("int"), F.lit(0))
+    # A failed cast of '' costs more than all else here.
+    return F.coalesce(F.when(run != "", run).try_cast("int"), F.lit(0))
 
 
 def first_count(c: Column | str) -> Column:
@@ -55,7 +56,6 @@ def first_count(c: Column | str) -> Column:
 def first_float(c: Column | str) -> Column:
     """First match of [-+]?[0-9]*[.]?[0-9]+ as a double, else 0.0."""
     run = F.regexp_extract(col_of(c), "[-+]?[0-9]*[.]?[0-9]+", 0)
-    # A failed cast of '' costs more than all else here.
     return F.coalesce(F.when(run != "", run).try_cast("double"), F.lit(0.0))
 
 

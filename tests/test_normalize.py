@@ -78,6 +78,13 @@ def test_raw_tier_signature_and_insert_ignore(spark, sf001):
     assert got == first
 
 
+def test_counts_cast_no_blank_text(spark):
+    from listwise.functions.normalize import first_int
+    df = spark.createDataFrame([("",), (None,), ("n/a",), ("-5",), ("1,234",), ("99999999999",)], "x string")
+    assert [r[0] for r in df.select(first_int("x")).collect()] == [0, 0, 0, 5, 1, 0]
+    assert "WHEN" in str(first_int("x"))
+
+
 def test_python_float_text(spark):
     from pyspark.sql import functions as F
     values = [0.0, 4.6, 5.0, -1.0, 12345678.0, 12345678.5, 1e16, 1.5e-4, 2.5e-7, 123456789012.25]
