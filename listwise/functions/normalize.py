@@ -36,9 +36,7 @@ def normalize_website(c: Column | str) -> Column:
     """Lower-case, stripped, scheme, 'www.' and trailing slashes removed; sentinels give ''."""
     v = F.lower(py_strip(F.coalesce(col_of(c), F.lit(""))))
     v = F.when(v.isin(*EMPTY_SENTINELS), F.lit("")).otherwise(v)
-    v = F.regexp_replace(v, "^https?://", "")
-    v = F.regexp_replace(v, "^www\\.", "")
-    return F.regexp_replace(v, "/+$", "")
+    return F.regexp_replace(v, r"^https?://(?:www\.)?|^www\.|/+$", "")
 
 
 def first_int(c: Column | str) -> Column:

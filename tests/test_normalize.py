@@ -85,6 +85,19 @@ def test_counts_cast_no_blank_text(spark):
     assert "WHEN" in str(first_int("x"))
 
 
+def test_websites_are_cut_in_one_pass(spark):
+    import re
+
+    from listwise.functions.normalize import normalize_website
+    # Made up for the test: every order of the parts that are cut.
+    parts = ["http://", "https://", "www.", "/", "//", "a.in", "http:/"]
+    texts = [a + b + c for a in parts for b in ["", *parts] for c in ["", *parts]]
+    plain = lambda v: re.sub("/+$", "", re.sub(r"^www\.", "", re.sub("^https?://", "", v)))
+    column = normalize_website("x")
+    got = spark.createDataFrame([(t,) for t in texts], "x string").select("x", column).collect()
+    assert all(r[1] == plain(r[0]) for r in got) and str(column).count("regexp_replace") == 1
+
+
 def test_python_float_text(spark):
     from pyspark.sql import functions as F
     values = [0.0, 4.6, 5.0, -1.0, 12345678.0, 12345678.5, 1e16, 1.5e-4, 2.5e-7, 123456789012.25]
