@@ -62,7 +62,7 @@ def is_numerical_address(c: Column | str) -> Column:
     c = F.coalesce(col_of(c), F.lit(""))
     ignored = PY_SPACE_CLASS[:-1] + "-]"
     # Most addresses have a letter soon, and are then not rewritten.
-    return ~c.rlike(f"[^0-9{ignored[1:]}") & F.regexp_replace(c, ignored, "").rlike("^[0-9]{4,}$")
+    return ~c.rlike("[A-Za-z]") & F.regexp_replace(c, ignored, "").rlike("^[0-9]{4,}$")
 
 
 def decimal_text(c: Column | str) -> Column:

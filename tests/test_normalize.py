@@ -98,6 +98,14 @@ def test_websites_are_cut_in_one_pass(spark):
     assert all(r[1] == plain(r[0]) for r in got) and str(column).count("regexp_replace") == 1
 
 
+def test_lettered_addresses_are_not_rewritten(spark):
+    from listwise.functions.normalize import is_numerical_address
+    texts = ["12-34 56", "1234", "123", "12\u00a034", "12 34 b", "\u0967\u0968\u0969\u096a", "12,34", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [r[0] for r in df.select(is_numerical_address("x")).collect()] == [True, True, False, True] + [False] * 5
+    assert "[A-Za-z]" in str(is_numerical_address("x"))
+
+
 def test_python_float_text(spark):
     from pyspark.sql import functions as F
     values = [0.0, 4.6, 5.0, -1.0, 12345678.0, 12345678.5, 1e16, 1.5e-4, 2.5e-7, 123456789012.25]
