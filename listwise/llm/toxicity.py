@@ -167,6 +167,7 @@ def fit_direction(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
     kept = values > 1e-3 * values[-1]
     root = vectors[:, kept] / np.sqrt(values[kept])
     points = kernel @ root.astype(np.float32)
+    del kernel
     scale = 1 / (toxic + clean).max()
     beta, ridge = np.zeros(points.shape[1]), 1e-3
     for _ in range(12):  # Newton steps of the squared hinge loss; the active words settle in a few
@@ -183,6 +184,24 @@ def fit_direction(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
     return table
 
 
+def fit_table(stats: DataFrame, toxic_texts: int, clean_texts: int, landmarks: int) -> np.ndarray | None:
+    """The table of ``fit_direction`` for the words of ``stats`` (word, toxic, clean), or None without words.
+
+    ``stats`` is bounded and sorted, in one partition. Its task fits the table, so that neither the words nor
+    the kernel's matrices take memory of the driver, which has to serve all jobs.
+    """
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if len(batch)]
+        if parts:
+            words = pa.Table.from_batches(parts)
+            toxic, clean = words["toxic"].to_numpy() / toxic_texts, words["clean"].to_numpy() / clean_texts
+            table = fit_direction(words["word"].to_pylist(), toxic, clean, landmarks)
+            yield pa.record_batch([pa.array([table.tobytes()], pa.binary())], ["weights"])
+
+    found = stats.select("word", "toxic", "clean").mapInArrow(fitted, "weights binary").collect()
+    return np.frombuffer(found[0]["weights"], np.float32) if found else None
+
+
 def fit_logistic(points: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     points = np.column_stack([points, np.ones(len(points))])
     beta, penalty = np.zeros(points.shape[1]), ridge * np.diag([1.0] * (points.shape[1] - 1) + [0.0]) * len(labels) / 1000
@@ -219,11 +238,10 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_wo
         return None
     stats = rows.mapInArrow(word_rows, "word string, toxic long, clean long").groupBy("word") \
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("length(word) BETWEEN 2 AND 40") \
-        .orderBy(F.desc(F.col("toxic") / totals[1] + F.col("clean") / totals[0]), "word").limit(max_words).collect()
-    if not stats:
+        .orderBy(F.desc(F.col("toxic") / totals[1] + F.col("clean") / totals[0]), "word").limit(max_words)
+    table = fit_table(stats, totals[1], totals[0], landmarks)
+    if table is None:
         return None
-    toxic, clean = (np.array([r[k] for r in stats], float) / totals[i] for i, k in ((1, "toxic"), (0, "clean")))
-    table = fit_direction([r["word"] for r in stats], toxic, clean, landmarks)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
